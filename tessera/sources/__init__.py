@@ -1,6 +1,7 @@
 """Readers and writers: raw tables with explicit schemas, curated and report sinks."""
 
 from tessera.sources.io import (
+    read_curated,
     read_table,
     scan_csv,
     scan_json,

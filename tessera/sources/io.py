@@ -2,8 +2,9 @@
 
 Raw tables are read with their explicit schema so that the scan never infers
 types; curated tables are written partitioned so later reads prune folders;
-reports are small and written unpartitioned. Every write replaces its target
-in full, which makes reruns and restarts idempotent.
+reports are small and written unpartitioned. Writers refuse to replace an
+existing folder unless asked to: jobs publish each run as a new complete
+version instead, which keeps reruns and restarts idempotent.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def write_curated(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Full overwrite, partitioned by ``keys``.
+def write_curated(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write a curated table partitioned by ``keys`` (pass ``mode="overwrite"`` to replace).
 
     Rows are first hash-partitioned on the same keys so that each task writes
     few partition folders (one file per folder per task instead of one per
@@ -58,12 +59,21 @@ def write_curated(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """
     keys = list(keys)
     out = df.repartition(*[F.col(k) for k in keys]) if keys else df
-    out.write.mode("overwrite").partitionBy(*keys).parquet(path)
+    out.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Unpartitioned full overwrite of a report table."""
-    df.write.mode("overwrite").parquet(path)
+def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write an unpartitioned report table (pass ``mode="overwrite"`` to replace)."""
+    df.write.mode(mode).parquet(path)
+
+
+def read_curated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Re-read a partitioned curated table with its own schema and column order.
+
+    Giving the schema keeps partition columns at their written types instead
+    of types guessed from folder names.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def table_counts(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFrame:
