@@ -77,13 +77,24 @@ def rsi_level_crosses(spark: SparkSession, root: str, level: float = 30.0) -> Da
         .where(F.col("cross_up") | F.col("cross_down"))
 
 
-def rsi_4h_asof(bars_1h: DataFrame, bars_4h: DataFrame) -> DataFrame:
-    """Latest completed 4-hour RSI known at each hourly bar's close (bar ends, not labels)."""
-    r4 = ts.rsi_series(bars_4h, 14).select(
-        "symbol", F.col("ts").alias("h4_ts"), F.col("rsi").alias("rsi_4h"),
-        (F.col("ts") + F.expr("INTERVAL 4 HOURS")).alias("_end"))
-    left = bars_1h.select("symbol", "ts", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("_close"))
-    return ts.asof_latest(left, r4, "symbol", "_close", "_end", ["h4_ts", "rsi_4h"]).drop("_close")
+def rsi_4h_asof(bars_1h: DataFrame, bars_4h: DataFrame, keys=("symbol",), align: str = "end") -> DataFrame:
+    """Latest completed 4-hour RSI known at each hourly bar's close.
+
+    ``align="end"`` (default) makes a 4-hour bar known from its end and an
+    hourly bar decide at its close, so no bar sees a later close.
+    ``align="label"`` matches bars by their start labels instead, which lets
+    an hourly bar see a 4-hour close up to three hours ahead.
+    """
+    keys = list(keys)
+    r4 = ts.rsi_series(bars_4h, 14, keys=tuple(keys))
+    if align == "label":
+        r4 = r4.select(*keys, F.col("ts").alias("h4_ts"), F.col("rsi").alias("rsi_4h"), F.col("ts").alias("_end"))
+        left = bars_1h.select(*keys, "ts", F.col("ts").alias("_close"))
+    else:
+        r4 = r4.select(*keys, F.col("ts").alias("h4_ts"), F.col("rsi").alias("rsi_4h"),
+                       (F.col("ts") + F.expr("INTERVAL 4 HOURS")).alias("_end"))
+        left = bars_1h.select(*keys, "ts", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("_close"))
+    return ts.asof_latest(left, r4, keys, "_close", "_end", ["h4_ts", "rsi_4h"]).drop("_close")
 
 
 def asof_4h_rsi(spark: SparkSession, root: str) -> DataFrame:
