@@ -127,7 +127,8 @@ def sweep(spark, inputs, rules, keys=("symbol",), entry_lag=1, min_trades=15, pe
     out = None
     for rule in rules:
         bars = inputs[rule.interval]
-        sig = sg.rule_signals(bars, rule, keys)
+        # signals feed several branches of the back-test; materialise them once
+        sig = sg.rule_signals(bars, rule, keys).checkpoint()
         _, m = sg.backtest_grid(sig, bars, rule, keys, entry_lag, min_trades, periods, round_inputs,
                                 only=None if only is None else only.where(F.col("strategy") == rule.name)
                                 .drop("strategy"))
@@ -169,7 +170,7 @@ def top_params(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def strategy_winner(spark: SparkSession, root: str) -> DataFrame:
     """Best set per strategy and series, and the overall best per series (earlier strategy wins ties)."""
-    res = _all_rounds(spark, root)
+    res = _all_rounds(spark, root).checkpoint()
     order = F.array_position(F.array(*[F.lit(s) for s in STRATEGY_ORDER]), F.col("strategy"))
     res = res.withColumn("_order", order)
     best = res.withColumn("_r", F.row_number().over(
@@ -199,7 +200,7 @@ def walk_forward_results(spark: SparkSession, root: str, k: int = 4) -> DataFram
     rule = sg.DUAL_RSI_WALK_FORWARD
     res = sweep(spark, fold_inputs(spark, root, k), [rule], ["symbol", "fold"], entry_lag=0, min_trades=4,
                 periods=8760.0)
-    return res.withColumn("fixed_set", F.col("param_id") == sg.fixed_param_id(rule, sg.FIXED_SET))
+    return res.withColumn("fixed_set", F.col("param_id") == sg.fixed_param_id(rule, sg.FIXED_SET)).checkpoint()
 
 
 def walk_forward_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +286,7 @@ def holdout_validation(spark: SparkSession, root: str) -> DataFrame:
     ins, outs = holdout_inputs(spark, root)
     rule = sg.DUAL_RSI_IN_SAMPLE
     chosen = _select(sweep(spark, ins, [rule], ["symbol", "fold"], entry_lag=0, min_trades=4, periods=8760.0,
-                           round_inputs=True))
+                           round_inputs=True)).checkpoint()
     only = chosen.select("strategy", "symbol", "param_id")
     hold = sweep(spark, outs, [rule], ["symbol"], entry_lag=0, min_trades=0, periods=8760.0,
                  round_inputs=True, only=only)
