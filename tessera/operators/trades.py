@@ -208,3 +208,79 @@ def trade_metrics(ledger: DataFrame, drawdown: DataFrame, keys: Sequence[str] =
     return j.select(*keys, "n", F.bround("_ret", 2).alias("return_pct"), F.bround("_mddp", 2).alias("max_dd_pct"),
                     F.bround("_wr", 1).alias("win_rate"), F.bround("_sh", 2).alias("sharpe"),
                     F.bround("_pf", 2).alias("profit_factor"), F.bround(score, 3).alias("score"))
+
+
+# Live-trading risk rules, applied here as an audit of a back-test's kept trades.
+DAILY_LOSS_LIMIT = 0.08  # no new trades for the rest of a UTC day once it is down more than 8%
+MAX_TRADES_PER_DAY = 3
+STOP_COOLDOWN_HOURS = ((2, 4), (3, 8), (4, 12))  # straight stops -> cooldown hours; 4 or more stops -> 12
+MIN_BALANCE = 500.0  # no new trades below this balance (half the default starting capital)
+
+
+def _cooldown_hours(streak: F.Column) -> F.Column:
+    out = F.lit(None).cast("int")
+    for stops, hours in STOP_COOLDOWN_HOURS:
+        cond = streak >= stops if stops == STOP_COOLDOWN_HOURS[-1][0] else streak == stops
+        out = F.when(cond, F.lit(hours)).otherwise(out)
+    return out
+
+
+def risk_rule_audit(trades: DataFrame, keys: Sequence[str] = ("symbol",), daily_loss: float = DAILY_LOSS_LIMIT,
+                    max_per_day: int = MAX_TRADES_PER_DAY, min_balance: float = MIN_BALANCE) -> DataFrame:
+    """Flag each trade that the live bot's risk rules would have refused.
+
+    ``trades`` holds ``keys``, ``trade_no``, ``entry_time``, ``exit_time``,
+    ``reason`` ('stop' or 'target'), ``balance_before`` and ``balance_after``
+    of one position at a time in trade order. Days are UTC days of the entry.
+
+    * ``after_daily_loss``: the day's balance had already fallen more than
+      ``daily_loss`` below its opening balance (the balance after the last
+      trade that closed before the day began).
+    * ``over_daily_cap``: more than ``max_per_day`` trades entered that day.
+    * ``below_min_balance``: entered with less than ``min_balance``.
+    * ``in_cooldown``: entered before the end of a cooldown that started when
+      a run of 2, 3 or 4+ straight stops closed (4, 8 or 12 hours).
+
+    Rules are checked against what the back-test actually did: a refused
+    trade still moves the balance for the trades after it. Every step is a
+    window over one key's trades (bounded by its series length) or over one
+    key and day.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("trade_no")
+    t = trades.withColumn("entry_day", F.to_date("entry_time"))
+    w_day = Window.partitionBy(*keys, "entry_day").orderBy("trade_no")
+    w_day_run = w_day.rowsBetween(Window.unboundedPreceding, 0)
+
+    # The previous trade closed inside this day only if it was open across midnight.
+    prev_exit, prev_before = F.lag("exit_time").over(w), F.lag("balance_before").over(w)
+    day_start = F.col("entry_day").cast("timestamp")
+    t = t.withColumn("_open", F.when(prev_exit.isNotNull() & (prev_exit > day_start), prev_before)
+                     .otherwise(F.col("balance_before")))
+    t = t.withColumn("day_opening_balance", F.first("_open").over(w_day_run)) \
+        .withColumn("_low", F.min("balance_before").over(w_day_run)) \
+        .withColumn("trade_of_day", F.row_number().over(w_day))
+    low = F.least(F.col("day_opening_balance"), F.col("_low"))
+    t = t.withColumn("day_loss_pct", (F.col("day_opening_balance") - low) / F.col("day_opening_balance") * 100)
+
+    # Straight stops ending at each trade: runs split at every non-stop exit (gaps and islands).
+    stop = (F.col("reason") == "stop").cast("int")
+    t = t.withColumn("_run", F.sum(1 - stop).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    t = t.withColumn("_streak", F.sum(stop).over(
+        Window.partitionBy(*keys, "_run").orderBy("trade_no").rowsBetween(Window.unboundedPreceding, 0)))
+    cool_end = (F.col("exit_time").cast("long") + _cooldown_hours(F.col("_streak")) * 3600).cast("timestamp")
+    t = t.withColumn("_cool_end", cool_end)
+    t = t.withColumn("stop_streak_before", F.coalesce(F.lag("_streak").over(w), F.lit(0)).cast("int")) \
+        .withColumn("cooldown_until", F.max("_cool_end").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+
+    flags = {
+        "after_daily_loss": F.col("day_loss_pct") > daily_loss * 100,
+        "over_daily_cap": F.col("trade_of_day") > max_per_day,
+        "below_min_balance": F.col("balance_before") < min_balance,
+        "in_cooldown": F.coalesce(F.col("entry_time") < F.col("cooldown_until"), F.lit(False)),
+    }
+    t = t.withColumns(flags)
+    broken = F.col("after_daily_loss") | F.col("over_daily_cap") | F.col("below_min_balance") | F.col("in_cooldown")
+    return t.select(*keys, "trade_no", "entry_time", "exit_time", "reason", "balance_before", "balance_after",
+                    "entry_day", "day_opening_balance", "day_loss_pct", "trade_of_day", "stop_streak_before",
+                    "cooldown_until", *flags, broken.alias("breaks_rules"))

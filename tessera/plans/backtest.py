@@ -64,6 +64,29 @@ def trade_metrics(spark: SparkSession, root: str, min_trades: int = 15, periods:
     return tr.trade_metrics(led, tr.equity_drawdown(led), min_trades=min_trades, periods=periods)
 
 
+def audited_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Kept RSI-cross trades with their entry and exit times, exit reason and balances.
+
+    Entry is at the open of the entry bar; exit at the close of the bar that
+    reached the stop or target (hourly bars).
+    """
+    bars = market.load_bars(spark, root)
+    kept = tr.non_overlapping(first_touch_exits(spark, root), carry=("fill", "exit_price", "reason"))
+    led = tr.trade_ledger(kept).select("symbol", "trade_no", "balance_before", "balance_after")
+    entry = bars.select("symbol", F.col("bar_no").alias("entry_bar"), F.col("ts").alias("entry_time"))
+    close = (F.col("ts").cast("long") + 3600).cast("timestamp")
+    exit_ = bars.select("symbol", F.col("bar_no").alias("exit_bar"), close.alias("exit_time"))
+    return kept.join(led, ["symbol", "trade_no"]).join(entry, ["symbol", "entry_bar"]) \
+        .join(exit_, ["symbol", "exit_bar"]) \
+        .select("symbol", "trade_no", "entry_time", "exit_time", "reason", "balance_before", "balance_after")
+
+
+def risk_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every kept trade with the live risk rules it breaks: daily loss, daily cap, minimum balance,
+    stop-streak cooldown."""
+    return tr.risk_rule_audit(audited_trades(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 def _crosses(rsi_sql: str) -> str:
@@ -150,3 +173,40 @@ SELECT symbol, n, round_even((last_bal / 1000 - 1) * 100, 2) AS return_pct, roun
        round_even(sharpe * (1 - abs(mdd) / 100), 3) AS score
 FROM x
 """
+
+RISK_RULE_AUDIT_SQL = f"""
+WITH k AS ({NON_OVERLAPPING_TRADES_SQL}), x AS ({FIRST_TOUCH_EXITS_SQL}), l AS ({TRADE_LEDGER_SQL}),
+b AS ({market.LOAD_BARS_SQL}),
+t AS (SELECT k.symbol, k.trade_no, eb.ts AS entry_time, xb.ts + INTERVAL 1 HOUR AS exit_time, x.reason,
+             l.balance_before, l.balance_after, CAST(eb.ts AS DATE) AS entry_day,
+             CAST(CAST(eb.ts AS DATE) AS TIMESTAMP) AS day_start
+      FROM k JOIN x ON x.symbol = k.symbol AND x.entry_bar = k.entry_bar AND x.direction = k.direction
+      JOIN l ON l.symbol = k.symbol AND l.trade_no = k.trade_no
+      JOIN b eb ON eb.symbol = k.symbol AND eb.bar_no = k.entry_bar
+      JOIN b xb ON xb.symbol = k.symbol AND xb.bar_no = k.exit_bar),
+s AS (SELECT t.*, CASE WHEN reason = 'stop' THEN trade_no - coalesce(
+               (SELECT max(u.trade_no) FROM t u WHERE u.symbol = t.symbol AND u.trade_no <= t.trade_no
+                  AND u.reason <> 'stop'), 0) ELSE 0 END AS streak FROM t),
+c AS (SELECT s.*, exit_time + to_hours(CASE WHEN streak = 2 THEN 4 WHEN streak = 3 THEN 8
+                                              WHEN streak >= 4 THEN 12 END) AS cool_end FROM s),
+d AS (SELECT c.*,
+             coalesce((SELECT arg_max(u.balance_after, u.trade_no) FROM c u
+                       WHERE u.symbol = c.symbol AND u.exit_time <= c.day_start), 1000.0) AS opening,
+             (SELECT min(u.balance_after) FROM c u WHERE u.symbol = c.symbol AND u.trade_no < c.trade_no
+                AND u.exit_time > c.day_start) AS low_today,
+             (SELECT count(*) FROM c u WHERE u.symbol = c.symbol AND u.entry_day = c.entry_day
+                AND u.trade_no <= c.trade_no) AS trade_of_day,
+             coalesce((SELECT u.streak FROM c u WHERE u.symbol = c.symbol AND u.trade_no = c.trade_no - 1), 0)
+               AS stop_streak_before,
+             (SELECT max(u.cool_end) FROM c u WHERE u.symbol = c.symbol AND u.trade_no < c.trade_no) AS cooldown_until
+      FROM c),
+e AS (SELECT d.*, (opening - least(opening, coalesce(low_today, opening))) / opening * 100 AS day_loss_pct FROM d)
+SELECT symbol, trade_no, entry_time, exit_time, reason, balance_before, balance_after, entry_day,
+       opening AS day_opening_balance, day_loss_pct, trade_of_day::INT AS trade_of_day,
+       stop_streak_before::INT AS stop_streak_before, cooldown_until,
+       day_loss_pct > 8 AS after_daily_loss, trade_of_day > 3 AS over_daily_cap,
+       balance_before < 500 AS below_min_balance, coalesce(entry_time < cooldown_until, false) AS in_cooldown,
+       day_loss_pct > 8 OR trade_of_day > 3 OR balance_before < 500 OR coalesce(entry_time < cooldown_until, false)
+         AS breaks_rules
+FROM e
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 import random
 
 import pytest
@@ -14,6 +15,7 @@ CASES = [
     ("trade_ledger", backtest.TRADE_LEDGER_SQL),
     ("equity_drawdown", backtest.EQUITY_DRAWDOWN_SQL),
     ("trade_metrics", backtest.TRADE_METRICS_SQL),
+    ("risk_rule_audit", backtest.RISK_RULE_AUDIT_SQL),
 ]
 
 
@@ -71,3 +73,57 @@ def test_non_overlap_blocks_after_open_trade(spark):
     # re-entry on the exit bar is allowed; (9, -1) sorts before (9, 1) and never exits,
     # so it blocks everything after it and is not returned
     assert kept == [(1, 1, 1), (2, 5, 1)]
+
+
+def _audit_by_loop(trades, capital=1000.0):
+    """The risk rules stated directly, one trade at a time."""
+    out = {}
+    hours = {2: 4, 3: 8}
+    for k, t in enumerate(trades):
+        day = t["entry"].date()
+        day_start = dt.datetime.combine(day, dt.time())
+        opening = capital
+        for u in trades[:k]:
+            if u["exit"] <= day_start:
+                opening = u["after"]
+        low = min([opening] + [u["after"] for u in trades[:k] if u["exit"] > day_start])
+        of_day = sum(1 for u in trades[:k + 1] if u["entry"].date() == day)
+        cool = None
+        for j in range(k):
+            streak = 0
+            for u in reversed(trades[:j + 1]):
+                if u["reason"] != "stop":
+                    break
+                streak += 1
+            if streak >= 2:
+                end = trades[j]["exit"] + dt.timedelta(hours=hours.get(streak, 12))
+                cool = end if cool is None or end > cool else cool
+        out[k + 1] = ((opening - low) / opening > 0.08, of_day > 3, t["before"] < 500.0,
+                      cool is not None and t["entry"] < cool)
+    return out
+
+
+def test_risk_audit_matches_a_loop(spark):
+    # Made-up trades: a loss day, a busy day, a stop streak, a trade across midnight and a low balance.
+    h = dt.timedelta(hours=1)
+    d0 = dt.datetime(2026, 3, 1, 8)
+    plan = [(0, 2, "target", 50), (3, 1, "stop", -60), (5, 1, "stop", -50), (7, 2, "target", 10),
+            (10, 8, "target", 5), (22, 4, "stop", -40), (27, 1, "stop", -30), (29, 1, "stop", -20),
+            (31, 9, "stop", -200), (40, 1, "target", 30), (44, 1, "target", 10), (50, 1, "stop", -250),
+            (52, 1, "stop", -5), (66, 1, "target", 1)]
+    rows, bal = [], 1000.0
+    for n, (start, length, reason, pnl) in enumerate(plan, 1):
+        entry = d0 + start * h
+        rows.append({"trade_no": n, "entry": entry, "exit": entry + length * h, "reason": reason,
+                     "before": bal, "after": bal + pnl})
+        bal += pnl
+    df = spark.createDataFrame(
+        [("S", r["trade_no"], r["entry"], r["exit"], r["reason"], r["before"], r["after"]) for r in rows],
+        "symbol string, trade_no int, entry_time timestamp, exit_time timestamp, reason string, "
+        "balance_before double, balance_after double")
+    got = {r.trade_no: (r.after_daily_loss, r.over_daily_cap, r.below_min_balance, r.in_cooldown)
+           for r in tr.risk_rule_audit(df).collect()}
+    expected = _audit_by_loop(rows)
+    assert got == expected
+    assert any(v[0] for v in got.values()) and any(v[1] for v in got.values())
+    assert any(v[2] for v in got.values()) and any(v[3] for v in got.values())
