@@ -30,7 +30,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema=SENSOR_READIN
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
-def encode_telemetry(readings: DataFrame) -> DataFrame:
+def telemetry_message() -> F.Column:
     """One JSON message of eight fields per reading, as the producer publishes it.
 
     NULL numbers are written as ``null``; NULL strings become ``""``.
@@ -43,7 +43,12 @@ def encode_telemetry(readings: DataFrame) -> DataFrame:
         s("reading_timestamp").alias("timestamp"),
         F.col("temperature_c"), F.col("vibration_mm_s"), F.col("power_consumption_kw"),
         (F.col("pressure_bar") * PSI_PER_BAR).alias("oil_pressure_psi"), s("status").alias("status"))
-    return readings.select(F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
+def encode_telemetry(readings: DataFrame) -> DataFrame:
+    """Each reading as its JSON message (see ``telemetry_message``)."""
+    return readings.select(telemetry_message().alias("message"))
 
 
 def parse_telemetry(messages: DataFrame, col: str = "message") -> DataFrame:
@@ -265,3 +270,37 @@ def start_provisional_alerts(spark: SparkSession, root: str, limits: DataFrame,
     alerts = classify_alerts(sliding_averages(events), limits)
     return alerts.writeStream.outputMode("update").foreachBatch(_versioned_sink(sink)) \
         .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+
+# ---------------------------------------------------------------- consumer health
+
+def processed_offsets(spark: SparkSession, end_offsets: dict) -> DataFrame:
+    """Last processed offset per topic partition from a streaming query's Kafka progress.
+
+    ``end_offsets`` is a Kafka source's ``endOffset`` from
+    ``query.lastProgress["sources"][i]`` (``{topic: {partition: next offset}}``),
+    so the last processed offset is one less. The table has one row per
+    partition.
+    """
+    rows = [(topic, int(p), int(nxt) - 1) for topic, parts in end_offsets.items() for p, nxt in parts.items()]
+    return spark.createDataFrame(rows, "topic string, partition int, offset long")
+
+
+def consumer_lag(messages: DataFrame, processed: DataFrame) -> DataFrame:
+    """Newest minus processed offset per topic partition.
+
+    ``messages`` carries ``topic``, ``partition`` and ``offset`` as Spark's
+    Kafka source returns them; ``processed`` the last processed ``offset`` per
+    topic partition. A partition with no processed offset lags by all of its
+    messages. Newest offsets are a partial aggregate (each task sends one row
+    per partition it saw); on a live topic read the batch with
+    ``startingOffsets`` at the processed offsets so only the backlog is
+    scanned.
+    """
+    newest = messages.groupBy("topic", "partition").agg(
+        F.max("offset").alias("newest_offset"), F.min("offset").alias("_first"))
+    done = processed.select("topic", "partition", F.col("offset").alias("_done"))
+    j = newest.join(done, ["topic", "partition"], "left")
+    proc = F.coalesce(F.col("_done"), F.col("_first") - 1)
+    return j.select("topic", F.col("partition").cast("int").alias("partition"), "newest_offset",
+                    proc.alias("processed_offset"), (F.col("newest_offset") - proc).alias("lag"))

@@ -44,3 +44,19 @@ def test_fan_out_join_summary(spark, which, sf001, odd):
     root = sf001 if which == "sf0.01" else odd
     assert_same_summary(plant.production_quality_join(spark, root), root,
                         plant.PRODUCTION_QUALITY_JOIN_SQL, rel=1e-9)
+
+
+def test_dictionary_sensor_layout_converts_psi_to_bar(spark):
+    from tessera.operators import layout
+    # Made-up readings in the data dictionary's layout.
+    raw = spark.createDataFrame(
+        [("M1", "F01", "2026-01-01T00:00:05Z", 80.0, 2.0, 12.0, 14.5038, "running"),
+         ("M2", "F02", None, None, None, None, None, None)],
+        "machine_id string, factory_id string, timestamp string, temperature_c double, vibration_mm_s double, "
+        "power_consumption_kw double, oil_pressure_psi double, status string")
+    rows = {r.machine_id: r for r in layout.conform_raw(raw, "sensor_readings").collect()}
+    assert rows["M1"].pressure_bar == pytest.approx(1.0) and rows["M1"].reading_timestamp == "2026-01-01T00:00:05Z"
+    assert rows["M2"].pressure_bar is None
+    assert layout.conform_raw(raw, "sensor_readings").columns == [
+        "machine_id", "factory_id", "reading_timestamp", "temperature_c", "vibration_mm_s", "pressure_bar",
+        "power_consumption_kw", "status"]

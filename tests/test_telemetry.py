@@ -68,3 +68,13 @@ def test_positions_follow_table_order(spark, tmp_path):
     df.write.parquet(path)
     pos = tm.table_positions(spark.read.parquet(path)).select("row_no", "v").collect()
     assert sorted(r["row_no"] for r in pos) == list(range(1, 5001))
+
+
+def test_consumer_lag_per_partition(spark):
+    from tessera.streaming import telemetry as tm
+    # Made-up topic: partition 0 half processed, partition 1 fully processed, partition 2 never read.
+    msgs = spark.createDataFrame([("t", 0, o) for o in range(10)] + [("t", 1, o) for o in range(5, 8)]
+                                 + [("t", 2, o) for o in range(3)], "topic string, partition int, offset long")
+    done = tm.processed_offsets(spark, {"t": {"0": 5, "1": 8}})
+    got = {r.partition: (r.newest_offset, r.processed_offset, r.lag) for r in tm.consumer_lag(msgs, done).collect()}
+    assert got == {0: (9, 4, 5), 1: (7, 7, 0), 2: (2, -1, 3)}
