@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,16 @@ REPORTS = ("daily_sensor_stats", "defect_by_line_shift", "defect_code_summary",
            "supplier_scorecard", "supplier_vs_production", "equipment_monitoring", "sensor_anomaly_impact")
 
 
+def _run_all(fn, names, threads: int = 4):
+    """Run ``fn`` for every name as concurrent Spark jobs; results in order, first error raised.
+
+    The writes are independent, and submitting them together lets the
+    scheduler fill executors that one small job would leave idle.
+    """
+    with ThreadPoolExecutor(max_workers=min(threads, len(names))) as pool:
+        return list(pool.map(fn, names))
+
+
 def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily batch and return one verification row per written table.
 
@@ -33,16 +44,20 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
     country) and re-read, which cuts the lineage before the reports. Each
     report is its own sibling folder. A run writes a complete new version
     under ``out_dir/version=<id>``; a rerun on the same input produces the
-    same tables, and a restart after a failure simply runs again.
+    same tables, and a restart after a failure simply runs again. The five
+    cleanings run as concurrent jobs, then the eight reports.
     """
     base = out_dir or new_run_dir(spark, "lake")
     version = f"{base.rstrip('/')}/version={uuid.uuid4().hex}"
-    curated = {}
-    for name, (raw_name, clean, keys) in CURATED.items():
+
+    def publish(name):
+        raw_name, clean, keys = CURATED[name]
         cleaned = clean(read_table(spark, root, raw_name))
         path = f"{version}/curated/{name}"
         write_curated(cleaned, path, keys)
-        curated[name] = read_curated(spark, path, cleaned.schema)
+        return read_curated(spark, path, cleaned.schema)
+
+    curated = dict(zip(CURATED, _run_all(publish, list(CURATED))))
     prod, sens = curated["clean_production"], curated["clean_sensors"]
     daily = op.daily_sensor_stats(sens)
     monitoring = op.equipment_monitoring(daily, prod)
@@ -56,9 +71,8 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         "equipment_monitoring": monitoring,
         "sensor_anomaly_impact": op.sensor_anomaly_impact(monitoring),
     }
-    for name, df in reports.items():
-        write_report(df, f"{version}/reports/{name}")
-    written = [(n, f"{version}/curated/{n}") for n in CURATED] + [(n, f"{version}/reports/{n}") for n in REPORTS]
+    _run_all(lambda name: write_report(reports[name], f"{version}/reports/{name}"), list(reports))
+    written = [(n, curated[n]) for n in CURATED] + [(n, f"{version}/reports/{n}") for n in REPORTS]
     return table_counts(spark, written)
 
 

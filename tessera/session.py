@@ -28,6 +28,11 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Tasks move their files into place at task commit, so a job commit does
+        # not rename thousands of partition folders one by one on the driver.
+        # Every run writes a new version folder, so a failed run's partial files
+        # are never read.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)

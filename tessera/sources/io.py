@@ -50,16 +50,21 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def write_curated(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
+def write_curated(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists",
+                  num_partitions: int | None = None) -> None:
     """Write a curated table partitioned by ``keys`` (pass ``mode="overwrite"`` to replace).
 
-    Rows are first hash-partitioned on the same keys so that each task writes
-    few partition folders (one file per folder per task instead of one per
-    task per folder).
+    Rows are first hash-partitioned on the same keys into an explicit number
+    of tasks (the session's shuffle partitions unless given), so each folder
+    is written by one task as one file. The count is explicit because
+    adaptive execution would otherwise merge a small shuffle into a couple of
+    tasks that each write thousands of folders one after another.
     """
     keys = list(keys)
-    out = df.repartition(*[F.col(k) for k in keys]) if keys else df
-    out.write.mode(mode).partitionBy(*keys).parquet(path)
+    if keys:
+        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, *[F.col(k) for k in keys])
+    df.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -76,15 +81,17 @@ def read_curated(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def table_counts(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFrame:
+def table_counts(spark: SparkSession, tables: Iterable[tuple[str, str | DataFrame]]) -> DataFrame:
     """Verification rows: name, row count and column count of each written table.
 
-    ``tables`` holds ``(name, path)`` pairs. Each count is a distributed
-    aggregate; the union is one small job per table.
+    ``tables`` holds ``(name, path)`` pairs, or ``(name, frame)`` for a table
+    already opened from its written files (its folder listing is reused).
+    Each count is a distributed aggregate; the union is one small job per
+    table.
     """
     frames = []
-    for name, path in tables:
-        df = scan_parquet(spark, path)
+    for name, source in tables:
+        df = scan_parquet(spark, source) if isinstance(source, str) else source
         frames.append(
             df.agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), F.col("row_count"),
