@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import series as ts
 from tessera.operators import signals as sg
 from tessera.plans import market
-from tessera.session import new_run_dir
+from tessera.session import checkpointed, new_run_dir
 from tessera.sources import read_table
 
 ROUND1 = (sg.SUPERTREND, sg.EMA_MACD, sg.BREAKOUT)
@@ -28,7 +28,7 @@ def _inputs(b1: DataFrame, b4: DataFrame, keys) -> dict[str, DataFrame]:
     keys = list(keys)
     r4 = market.rsi_4h_asof(b1, b4, keys).select(*keys, "ts", "rsi_4h")
     both = b1.join(r4, keys + ["ts"], "left")
-    return {"1h": b1.checkpoint(), "4h": b4.checkpoint(), "1h+4h": both.checkpoint()}
+    return {"1h": checkpointed(b1), "4h": checkpointed(b4), "1h+4h": checkpointed(both)}
 
 
 def plain_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -128,7 +128,7 @@ def sweep(spark, inputs, rules, keys=("symbol",), entry_lag=1, min_trades=15, pe
     for rule in rules:
         bars = inputs[rule.interval]
         # signals feed several branches of the back-test; materialise them once
-        sig = sg.rule_signals(bars, rule, keys).checkpoint()
+        sig = checkpointed(sg.rule_signals(bars, rule, keys))
         _, m = sg.backtest_grid(sig, bars, rule, keys, entry_lag, min_trades, periods, round_inputs,
                                 only=None if only is None else only.where(F.col("strategy") == rule.name)
                                 .drop("strategy"))
@@ -170,7 +170,7 @@ def top_params(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def strategy_winner(spark: SparkSession, root: str) -> DataFrame:
     """Best set per strategy and series, and the overall best per series (earlier strategy wins ties)."""
-    res = _all_rounds(spark, root).checkpoint()
+    res = checkpointed(_all_rounds(spark, root))
     order = F.array_position(F.array(*[F.lit(s) for s in STRATEGY_ORDER]), F.col("strategy"))
     res = res.withColumn("_order", order)
     best = res.withColumn("_r", F.row_number().over(
@@ -200,7 +200,7 @@ def walk_forward_results(spark: SparkSession, root: str, k: int = 4) -> DataFram
     rule = sg.DUAL_RSI_WALK_FORWARD
     res = sweep(spark, fold_inputs(spark, root, k), [rule], ["symbol", "fold"], entry_lag=0, min_trades=4,
                 periods=8760.0)
-    return res.withColumn("fixed_set", F.col("param_id") == sg.fixed_param_id(rule, sg.FIXED_SET)).checkpoint()
+    return checkpointed(res.withColumn("fixed_set", F.col("param_id") == sg.fixed_param_id(rule, sg.FIXED_SET)))
 
 
 def walk_forward_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -285,8 +285,8 @@ def holdout_validation(spark: SparkSession, root: str) -> DataFrame:
     """The chosen in-sample set scored once on the 25% hold-out, with a verdict."""
     ins, outs = holdout_inputs(spark, root)
     rule = sg.DUAL_RSI_IN_SAMPLE
-    chosen = _select(sweep(spark, ins, [rule], ["symbol", "fold"], entry_lag=0, min_trades=4, periods=8760.0,
-                           round_inputs=True)).checkpoint()
+    chosen = checkpointed(_select(sweep(spark, ins, [rule], ["symbol", "fold"], entry_lag=0, min_trades=4,
+                                        periods=8760.0, round_inputs=True)))
     only = chosen.select("strategy", "symbol", "param_id")
     hold = sweep(spark, outs, [rule], ["symbol"], entry_lag=0, min_trades=0, periods=8760.0,
                  round_inputs=True, only=only)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -44,21 +44,31 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local
-    runs and tests) a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir`` and registered as the checkpoint
+    folder if it is not yet; only when the session has none (local runs and
+    tests) a fresh local folder is created and registered.
     """
+    sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    jdir = spark.sparkContext.getCheckpointDir()
+    jdir = sc.getCheckpointDir()
     if jdir:
         return jdir.rstrip("/")
     local = tempfile.mkdtemp(prefix="tessera-shared-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised as a reliable checkpoint in the shared folder (cuts its lineage)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"

@@ -100,3 +100,56 @@ def table_counts(spark: SparkSession, tables: Iterable[tuple[str, str | DataFram
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, columns: Sequence[str],
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              num_partitions: int | None = None, properties: dict | None = None) -> DataFrame:
+    """Projected extract of one source table over JDBC.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries that run in parallel, instead of one
+    task pulling the whole table through a single connection. Only
+    ``columns`` are selected, and later filters are pushed into the query.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = reader.option("partitionColumn", partition_column).option("lowerBound", str(lower)) \
+            .option("upperBound", str(upper)).option("numPartitions", str(num_partitions or 8))
+    return reader.load().select(*columns)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+               batch_size: int = 10000, num_partitions: int | None = None) -> None:
+    """Append rows to a warehouse table over JDBC in batched inserts.
+
+    Rows must already be free of key conflicts (the loaders compute what is
+    new or changed before writing); ``num_partitions`` caps the number of
+    concurrent connections.
+    """
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = out.write.format("jdbc").mode("append").option("url", url).option("dbtable", table) \
+        .option("batchsize", str(batch_size))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "total_price", "order_date")
+
+
+def scan_wide_orders(spark: SparkSession, fmt: str, options: dict | None = None,
+                     path: str | None = None, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    """Orders from a wide-column store (any Spark source format): six columns, one row per order.
+
+    A store that repeats an order across its denormalised tables returns it
+    several times; repeats of an order id are copies, so any one of them is
+    kept (a shuffle on ``order_id`` with map-side dedup).
+    """
+    reader = spark.read.format(fmt)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    df = reader.load(path) if path else reader.load()
+    return df.select(*columns).dropDuplicates(["order_id"])

@@ -41,3 +41,13 @@ def test_rerun_of_loaded_batches_changes_nothing(spark, sf001, tmp_path):
     audit = {r["extract_batch"]: r for r in again.table("load_audit").collect()}
     expected = {r["extract_batch"]: r for r in shop.load_audit(spark, sf001).collect()}
     assert {b: tuple(r) for b, r in audit.items()} == {b: tuple(r) for b, r in expected.items()}
+
+
+def test_wide_orders_keep_one_row_per_order(spark, odd):
+    import os
+
+    from tessera.sources import scan_wide_orders
+    df = scan_wide_orders(spark, "parquet", path=os.path.join(odd, "shop_orders.parquet"))
+    assert df.columns == ["order_id", "customer_id", "product_id", "quantity", "total_price", "order_date"]
+    raw = spark.read.parquet(os.path.join(odd, "shop_orders.parquet"))
+    assert df.count() == raw.select("order_id").distinct().count()
