@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import plant as op
 from tessera.plans import plant
-from tessera.session import new_run_dir
+from tessera.session import new_run_dir, run_concurrently
 from tessera.sources import read_curated, read_table, table_counts, write_curated, write_report
 
 # curated table -> (raw table, cleaner, partition columns)
@@ -26,16 +25,6 @@ REPORTS = ("daily_sensor_stats", "defect_by_line_shift", "defect_code_summary",
            "supplier_scorecard", "supplier_vs_production", "equipment_monitoring", "sensor_anomaly_impact")
 
 
-def _run_all(fn, names, threads: int = 4):
-    """Run ``fn`` for every name as concurrent Spark jobs; results in order, first error raised.
-
-    The writes are independent, and submitting them together lets the
-    scheduler fill executors that one small job would leave idle.
-    """
-    with ThreadPoolExecutor(max_workers=min(threads, len(names))) as pool:
-        return list(pool.map(fn, names))
-
-
 def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the daily batch and return one verification row per written table.
 
@@ -57,7 +46,7 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         write_curated(cleaned, path, keys)
         return read_curated(spark, path, cleaned.schema)
 
-    curated = dict(zip(CURATED, _run_all(publish, list(CURATED))))
+    curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))
     prod, sens = curated["clean_production"], curated["clean_sensors"]
     daily = op.daily_sensor_stats(sens)
     monitoring = op.equipment_monitoring(daily, prod)
@@ -71,7 +60,7 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         "equipment_monitoring": monitoring,
         "sensor_anomaly_impact": op.sensor_anomaly_impact(monitoring),
     }
-    _run_all(lambda name: write_report(reports[name], f"{version}/reports/{name}"), list(reports))
+    run_concurrently(lambda name: write_report(reports[name], f"{version}/reports/{name}"), list(reports))
     written = [(n, curated[n]) for n in CURATED] + [(n, f"{version}/reports/{n}") for n in REPORTS]
     return table_counts(spark, written)
 

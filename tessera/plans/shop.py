@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import shop as op
-from tessera.session import new_run_dir, shared_dir
+from tessera.session import new_run_dir, run_concurrently, shared_dir
 from tessera.sources import read_table, scan_parquet
 
 
@@ -207,9 +207,9 @@ class WarehouseLoader:
             cur["dim_employee"], op.batch_employees(staff, b), "employee_id",
             "source_employee_id", "employee_key", op.EMPLOYEE_ATTRS,
             _max_key(cur["dim_employee"], "employee_key"))
-        for name, df in (("dim_date", dim_date), ("dim_customer", dim_customer),
-                         ("dim_product", dim_product), ("dim_employee", dim_employee)):
-            df.write.mode("errorifexists").parquet(f"{adir}/{name}")
+        dims = {"dim_date": dim_date, "dim_customer": dim_customer, "dim_product": dim_product,
+                "dim_employee": dim_employee}
+        run_concurrently(lambda name: dims[name].write.mode("errorifexists").parquet(f"{adir}/{name}"), dims)
 
         # Facts are resolved against the dimensions just written (their stable keys).
         dc = scan_parquet(spark, f"{adir}/dim_customer")
@@ -231,8 +231,9 @@ class WarehouseLoader:
         from tessera.operators.keys import assign_surrogate_keys
         keyed = assign_surrogate_keys(new_facts, "source_order_id", "sale_key",
                                       _max_key(facts, "sale_key"))
-        keyed.select(*FACT_COLUMNS).write.mode("errorifexists").parquet(f"{adir}/fact_sales")
-        op.load_audit(s).write.mode("errorifexists").parquet(f"{adir}/load_audit")
+        outputs = {"fact_sales": keyed.select(*FACT_COLUMNS), "load_audit": op.load_audit(s)}
+        run_concurrently(lambda name: outputs[name].write.mode("errorifexists").parquet(f"{adir}/{name}"),
+                         outputs)
 
         marker = spark.createDataFrame([(b, attempt)], "batch int, attempt string")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.out}/_commits/batch={b}")

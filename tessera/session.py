@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,3 +78,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of input table ``name`` under ``root`` (one Parquet dataset each)."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root}/{name}.parquet"
+
+
+def run_concurrently(fn, items, threads: int = 4) -> list:
+    """Run ``fn`` on every item as concurrent Spark jobs; results in order, the first error raised.
+
+    For independent writes: submitting them together lets the scheduler fill
+    executors that one small job would leave idle.
+    """
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(fn, items))
