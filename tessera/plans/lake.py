@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import plant as op
 from tessera.plans import plant
 from tessera.session import new_run_dir, run_concurrently
-from tessera.sources import read_curated, read_table, table_counts, write_curated, write_report
+from tessera.sources import read_curated, read_table, scan_parquet, table_counts, write_curated, write_report
 
 # curated table -> (raw table, cleaner, partition columns)
 CURATED = {
@@ -34,7 +34,8 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
     report is its own sibling folder. A run writes a complete new version
     under ``out_dir/version=<id>``; a rerun on the same input produces the
     same tables, and a restart after a failure simply runs again. The five
-    cleanings run as concurrent jobs, then the eight reports.
+    cleanings run as concurrent jobs, then six reports; equipment monitoring
+    and anomaly impact follow from the written daily sensor report.
     """
     base = out_dir or new_run_dir(spark, "lake")
     version = f"{base.rstrip('/')}/version={uuid.uuid4().hex}"
@@ -48,19 +49,25 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
     curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))
     prod, sens = curated["clean_production"], curated["clean_sensors"]
-    daily = op.daily_sensor_stats(sens)
-    monitoring = op.equipment_monitoring(daily, prod)
     reports = {
-        "daily_sensor_stats": daily,
+        "daily_sensor_stats": op.daily_sensor_stats(sens),
         "defect_by_line_shift": op.defect_by_line_shift(prod),
         "defect_code_summary": op.defect_code_summary(curated["clean_quality"]),
         "inventory_risk": op.inventory_risk(op.latest_stock_snapshot(curated["clean_inventory"])),
         "supplier_scorecard": op.supplier_scorecard(curated["clean_supplier"]),
         "supplier_vs_production": op.supplier_vs_production(prod, curated["clean_supplier"]),
-        "equipment_monitoring": monitoring,
-        "sensor_anomaly_impact": op.sensor_anomaly_impact(monitoring),
     }
-    run_concurrently(lambda name: write_report(reports[name], f"{version}/reports/{name}"), list(reports))
+
+    def report_path(name):
+        return f"{version}/reports/{name}"
+
+    run_concurrently(lambda name: write_report(reports[name], report_path(name)), list(reports))
+    # The sensor table is the largest input: it is aggregated once, and the reports built on the
+    # daily statistics read the small written report instead of scanning the readings again.
+    daily = scan_parquet(spark, report_path("daily_sensor_stats"))
+    write_report(op.equipment_monitoring(daily, prod), report_path("equipment_monitoring"))
+    monitoring = scan_parquet(spark, report_path("equipment_monitoring"))
+    write_report(op.sensor_anomaly_impact(monitoring), report_path("sensor_anomaly_impact"))
     written = [(n, curated[n]) for n in CURATED] + [(n, f"{version}/reports/{n}") for n in REPORTS]
     return table_counts(spark, written)
 
