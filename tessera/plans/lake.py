@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from tessera.operators import plant as op
 from tessera.plans import plant
-from tessera.session import new_run_dir, run_concurrently
-from tessera.sources import read_curated, read_table, scan_parquet, table_counts, write_curated, write_report
+from tessera.session import new_run_dir, run_concurrently, table_path
+from tessera.sources import (
+    dataset_bytes,
+    read_curated,
+    read_table,
+    scan_parquet,
+    table_counts,
+    write_curated,
+    write_report,
+)
 
 # curated table -> (raw table, cleaner, partition columns)
 CURATED = {
@@ -21,6 +29,10 @@ CURATED = {
     "clean_supplier": ("supplier_reports", op.clean_supplier, ["country"]),
 }
 
+# Raw inputs at least this large are rebalanced before the partitioned write, so a hot folder is split
+# over several tasks; smaller ones use a fixed task count (see write_curated).
+REBALANCE_BYTES = 1 << 30
+
 REPORTS = ("daily_sensor_stats", "defect_by_line_shift", "defect_code_summary", "inventory_risk",
            "supplier_scorecard", "supplier_vs_production", "equipment_monitoring", "sensor_anomaly_impact")
 
@@ -44,7 +56,8 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         raw_name, clean, keys = CURATED[name]
         cleaned = clean(read_table(spark, root, raw_name))
         path = f"{version}/curated/{name}"
-        write_curated(cleaned, path, keys)
+        large = dataset_bytes(spark, table_path(root, raw_name)) >= REBALANCE_BYTES
+        write_curated(cleaned, path, keys, rebalance=large)
         return read_curated(spark, path, cleaned.schema)
 
     curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))

@@ -51,22 +51,36 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def write_curated(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists",
-                  num_partitions: int | None = None) -> None:
+                  num_partitions: int | None = None, rebalance: bool = False) -> None:
     """Write a curated table partitioned by ``keys`` (pass ``mode="overwrite"`` to replace).
 
-    Rows are first hash-partitioned on the same keys into an explicit number
-    of tasks (the session's shuffle partitions unless given), so each folder
-    is written by one task as one file. The count is explicit because
+    By default rows are hash-partitioned on the same keys into an explicit
+    number of tasks (the session's shuffle partitions unless given), so each
+    folder is written by one task as one file. The count is explicit because
     adaptive execution would otherwise merge a small shuffle into a couple of
     tasks that each write thousands of folders one after another.
+
+    With ``rebalance`` the rows are rebalanced on the keys instead: adaptive
+    execution splits a hot folder (one key holding a large share of rows)
+    over several tasks and files. Use it for large inputs, where merged
+    partitions are still big enough to keep every executor busy.
     """
     keys = list(keys)
-    if keys:
+    if keys and rebalance:
+        df = df.hint("rebalance", *keys)
+    elif keys:
         n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartition(n, *[F.col(k) for k in keys])
     df.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
+def dataset_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the Parquet files under ``path``: a listing of names and lengths, never contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.parquet").load(path).select("length")
+    return int(files.agg(F.sum("length")).first()[0] or 0)
+
+
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write an unpartitioned report table (pass ``mode="overwrite"`` to replace)."""
     df.write.mode(mode).parquet(path)

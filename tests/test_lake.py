@@ -28,3 +28,15 @@ def test_landing_gate_flags_a_missing_dataset(spark, tmp_path, sf001):
     df.limit(5).write.parquet(str(tmp_path / "landing" / "production_runs.parquet"))
     rows = {r["dataset"]: r for r in lake.landing_gate(spark, str(tmp_path / "landing")).collect()}
     assert rows["production"]["ready"] and not rows["inventory"]["exists"]
+
+
+def test_rebalanced_curated_write_keeps_every_row(spark, odd, tmp_path):
+    from tessera.operators import plant as op
+    from tessera.sources import dataset_bytes, read_curated, read_table, write_curated
+    cleaned = op.clean_production(read_table(spark, odd, "production_runs"))
+    for rebalance in (False, True):
+        path = str(tmp_path / f"rebalance={rebalance}")
+        write_curated(cleaned, path, ["factory_id", "shift_date"], rebalance=rebalance)
+        back = read_curated(spark, path, cleaned.schema)
+        assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
+    assert dataset_bytes(spark, str(tmp_path)) > 0
