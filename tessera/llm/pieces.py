@@ -16,7 +16,6 @@ needed from a cut to the next word; the library encodes what lies between.
 
 from __future__ import annotations
 
-import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.common import read_table, stored
+from tessera.llm.tokens import vocabulary_file
 
 VOCABULARY = "piece_bpe_32k.model"
 CHUNK = 16_384
@@ -225,6 +225,6 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Ids of every document, their number, and the text decoded from them."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    vocabulary = vocabulary_file(VOCABULARY)
     encoded = encode_documents(read_table(spark, root, "documents"), vocabulary)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decode(F.col("ids"), vocabulary).alias("text"))
