@@ -30,12 +30,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import as_bytes, read_table, stored
-from tessera.llm.merge import merged
+from tessera.llm.merge import common_prefix, merged
 
 MATCH, ANCHOR = 50, 24
 BESIDE = MATCH - ANCHOR
 """So many bytes before an anchor can belong to a string with it."""
+SPAN = 128
 RUN_BYTES = 24 << 20
+FEW = 6
 CROWDED = 50_000
 """If more different surroundings than this have an anchor in common, their strings are compared by Spark instead."""
 
@@ -234,7 +236,16 @@ def read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:
 
 def repeated_strings(group: dict[tuple[bytes, bytes], tuple[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
     """Spans of the strings of ``MATCH`` bytes that an earlier document of the group has."""
-    if len(group) < 2:
+    if len(group) <= FEW:  # what two suffixes have in common around their anchor tells which strings they share
+        members = [(suffix, left, *found) for (suffix, left), found in group.items()]
+        for suffix, left, doc_id, starts in members:
+            for other, beside, earlier, _ in members:
+                if earlier < doc_id:
+                    back = common_prefix(left, beside, 0)
+                    ahead = common_prefix(suffix, other, ANCHOR)
+                    if back + ahead >= MATCH:
+                        for start in starts:
+                            yield doc_id, start + len(left) - back, start + len(left) + ahead
         return
     first: dict[tuple[bytes, bytes], int] = {}
     for (suffix, left), (doc_id, _) in group.items():
@@ -243,10 +254,11 @@ def repeated_strings(group: dict[tuple[bytes, bytes], tuple[int, list[int]]]) ->
             if first.get(string, doc_id) >= doc_id:
                 first[string] = doc_id
     for (suffix, left), (doc_id, starts) in group.items():
-        for back in range(MATCH - len(suffix), len(left) + 1):
-            if first[suffix[:MATCH - back], left[:back]] < doc_id:
-                for start in starts:
-                    yield doc_id, start + len(left) - back, start + len(left) - back + MATCH
+        late = [len(left) - back for back in range(len(left), MATCH - len(suffix) - 1, -1)
+                if first[suffix[:MATCH - back], left[:back]] < doc_id]
+        if late:  # the anchor's strings overlap, so all from the first to the last repeat cover one span
+            for start in starts:
+                yield doc_id, start + late[0], start + late[-1] + MATCH
 
 
 def merge_runs(_: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,18 +337,20 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     empty. Rows without an id are kept whole and make no other row a repeat.
     Rows that repeat an id are taken as the same document.
     """
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # No span is longer than a string and what can stand beside its anchor: start and length fit one number.
+    span = F.col("start") * SPAN + F.col("end") - F.col("start")
+    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
     @F.arrow_udf("n_bytes long, n_spans long, kept binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         sizes, counts, kept = [], [], []
         for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
             text, parts, at, runs, end = unpacked(text), [], 0, 0, -1
-            for span in sorted(found or [], key=lambda span: span["start"]):
-                if span["start"] > end:
-                    parts.append(text[at:span["start"]])
+            for start, length in zip(*(side.tolist() for side in np.divmod(np.unique(np.array(found or [], np.int64)), SPAN)), strict=True):
+                if start > end:
+                    parts.append(text[at:start])
                     runs += 1
-                end = at = max(end, span["end"])
+                end = at = max(end, start + length)
             sizes.append(len(text))
             counts.append(runs)
             kept.append(b"".join([*parts, text[at:]]))
