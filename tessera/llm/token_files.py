@@ -26,45 +26,54 @@ END = 2
 BLOCK_IDS = 1 << 20
 FIRST_RULE = 1 << 20
 """New symbols are numbered from here; token ids are smaller."""
-ROUNDS = 8
+ROUNDS = 6
 RULES_PER_ROUND = 4096
 MIN_PAIRS = 24
 
 _BUCKETS = 1 << 20
 
 
-def frequent_pairs(symbols: np.ndarray) -> np.ndarray:
-    """The most frequent pairs without an end id, as left << 32 | right, in ascending order."""
-    left, right = symbols[:-1].astype(np.uint64), symbols[1:].astype(np.uint64)
-    pairs = (left << np.uint64(32)) | right
-    buckets = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)  # few pairs are frequent: sort only those that may be
-    often = np.bincount(buckets.view(np.int64), minlength=_BUCKETS) >= MIN_PAIRS
-    found, counts = np.unique(pairs[often[buckets] & (left != END) & (right != END)], return_counts=True)
-    keep = np.flatnonzero(counts >= MIN_PAIRS)
+def _buckets(pairs: np.ndarray) -> np.ndarray:
+    """A small hash of each pair, by which most pairs are passed over without sorting or searching."""
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).view(np.int64)
+
+
+def frequent_pairs(pairs: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The most frequent pairs (left << 32 | right) without an end id, in ascending order."""
+    often = np.bincount(buckets, minlength=_BUCKETS) >= MIN_PAIRS
+    found, counts = np.unique(pairs[often[buckets]], return_counts=True)
+    keep = np.flatnonzero((counts >= MIN_PAIRS) & (found >> np.uint64(32) != END) & (found & np.uint64(0xFFFFFFFF) != END))
     return np.sort(found[keep[np.argsort(-counts[keep], kind="stable")[:RULES_PER_ROUND]]])
 
 
-def replace_pairs(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """``symbols`` with each pair of ``rules`` replaced by its new symbol, from the left where pairs overlap."""
-    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    rule = np.minimum(np.searchsorted(rules, pairs), len(rules) - 1)
-    at = np.flatnonzero(rules[rule] == pairs)
-    run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-    at = at[(np.arange(len(at)) - run) % 2 == 0]
-    out = symbols.copy()
-    out[at] = first + rule[at]
-    return np.delete(out, at + 1)
+def places_to_replace(pairs: np.ndarray, buckets: np.ndarray, rules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs of ``rules`` stand, and which; where they overlap, every other one from the left."""
+    wanted = np.zeros(_BUCKETS, bool)
+    wanted[_buckets(rules)] = True
+    at = np.flatnonzero(wanted[buckets])
+    rule = np.minimum(np.searchsorted(rules, pairs[at]), len(rules) - 1)
+    found = rules[rule] == pairs[at]
+    at, rule = at[found], rule[found]
+    order = np.arange(len(at))
+    run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, order, 0))
+    keep = (order - run) % 2 == 0
+    return at[keep], rule[keep]
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules (left << 32 | right) of a block of ids."""
     symbols, rules = ids.astype(np.uint32), np.empty(0, np.uint64)
     for _ in range(ROUNDS):
-        found = frequent_pairs(symbols)
+        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        buckets = _buckets(pairs)
+        found = frequent_pairs(pairs, buckets)
         if not len(found):
             break
-        symbols = replace_pairs(symbols, found, FIRST_RULE + len(rules))
-        rules = np.concatenate([rules, found])
+        at, rule = places_to_replace(pairs, buckets, found)
+        symbols[at] = FIRST_RULE + len(rules) + rule
+        stay = np.ones(len(symbols), bool)
+        stay[at + 1] = False
+        symbols, rules = symbols[stay], np.concatenate([rules, found])
     return symbols, rules
 
 

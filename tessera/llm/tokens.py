@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 #: A blank between white space on both sides belongs to a longer run, which must stay whole.
 _INNER_BLANK = re.compile(r"\s \s")
+_LATIN = "".join(char for char in map(chr, range(0x100)) if char.isalpha())
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,16 +34,32 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
+        self.model = self.tokenizer.model
         self.blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.units = str.maketrans({char: self.unit(char) for char in _LATIN + " " * self.blanks})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        ids = self.encoded(word)
+        ids = self.word(word)
         if len(word) <= 100:
             self[word] = ids
         return ids
 
+    def unit(self, char: str) -> str:
+        """The form in which the vocabulary's merges see a character."""
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(char) if normalizer else char)[0][0]
+
+    def word(self, word: str) -> bytes:
+        """Ids of one word. Letters are a unit of their own, so a mark after them is looked up apart."""
+        letters = word[1:] if self.blanks and word[:1] == " " else word
+        if letters.isalpha() and max(letters) <= _LATIN[-1]:  # each such letter is changed by itself
+            return np.array([token.id for token in self.model.tokenize(word.translate(self.units))], "<u4").tobytes()
+        if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        return self.encoded(word)
+
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
