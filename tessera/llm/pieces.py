@@ -50,8 +50,8 @@ class Pieces:
         self.longest = max(len(name) for i, name in enumerate(names) if not self.library.is_byte(i))
         if any(_WORD_START.search(name) for name in names):
             raise ValueError("pieces of this vocabulary reach over word starts")
-        self.ids = lru_cache(200_000)(self.encode)
-        self.follows = lru_cache(500_000)(lambda a, b: self.encode(a + b) == [*self.ids(a), *self.ids(b)])
+        self.ids = lru_cache(50_000)(self.encode)
+        self.follows = lru_cache(100_000)(lambda a, b: self.encode(a + b) == [*self.ids(a), *self.ids(b)])
 
     def encode(self, text: str) -> list[int]:
         """Ids of a part of a text, without the blank that the library puts before a text."""
