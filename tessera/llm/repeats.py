@@ -51,7 +51,7 @@ def packed(text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True) for text in as_bytes(texts)], pa.binary())
+        return pa.array([packed_bytes(text) for text in as_bytes(texts)], pa.binary())
 
     return pack(text)
 
@@ -219,7 +219,7 @@ def suffix_runs(rows: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 
 
 def packed_bytes(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
 
 
 def read_run(row: dict) -> Iterator[tuple[int, bytes, tuple]]:

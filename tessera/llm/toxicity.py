@@ -90,18 +90,19 @@ def telling_words(texts: DataFrame) -> list[bytes]:
             .limit(VOCABULARY).collect()]
 
 
-def fit_weights(present: np.ndarray, toxic: np.ndarray, swapped: np.ndarray) -> np.ndarray:
+def fit_weights(present: np.ndarray, toxic: np.ndarray, partners: list[np.ndarray]) -> np.ndarray:
     """Weights of the columns of ``present`` and, last, the base.
 
-    ``swapped`` is ``present`` after the swap of identity terms. Newton's method
+    Each of ``partners`` is a swap of identity terms, as an order of the columns. Newton's method
     on the logistic loss, plus ``RIDGE`` times the squared weights, plus
     ``SWAP_PENALTY`` times the squared change of each document's log-odds.
     """
     x = np.hstack([present, np.ones((len(present), 1), np.float32)]).astype(np.float32)
-    moved = np.flatnonzero((present != swapped).any(axis=0))
-    change = present[:, moved].astype(np.float64) - swapped[:, moved]
     penalty = np.diag([*[RIDGE] * present.shape[1], 1e-3])
-    penalty[np.ix_(moved, moved)] += SWAP_PENALTY * change.T @ change
+    for partner in partners:
+        moved = np.flatnonzero(partner != np.arange(len(partner)))
+        change = present[:, moved].astype(np.float64) - present[:, partner[moved]]
+        penalty[np.ix_(moved, moved)] += SWAP_PENALTY * change.T @ change
     weights = np.zeros(x.shape[1])
     for _ in range(NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -132,11 +133,13 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     matrix = np.zeros((len(rows), len(words)), np.float32)
     for i, row in enumerate(rows):
         matrix[i, row["present"]] = 1
-    partner = np.arange(len(words))
-    for kind in IDENTITY_TERMS:
-        columns = [places[term.encode()] for term in kind]
-        partner[columns] = columns[1:] + columns[:1]
-    *weights, base = fit_weights(matrix, np.array([row["toxic"] == 1 for row in rows], float), matrix[:, partner])
+    partners = []
+    for step in range(1, max(map(len, IDENTITY_TERMS))):  # until each term was swapped for every other of its kind
+        partners.append(np.arange(len(words)))
+        for kind in IDENTITY_TERMS:
+            columns = np.array([places[term.encode()] for term in kind])
+            partners[-1][columns] = np.roll(columns, step)
+    *weights, base = fit_weights(matrix, np.array([row["toxic"] == 1 for row in rows], float), partners)
     return ToxicityModel(dict(zip(words, map(float, weights), strict=True)), float(base))
 
 
