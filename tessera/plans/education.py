@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import education as ed
-from tessera.session import new_run_dir
-from tessera.sources import read_table, table_counts
+from tessera.session import checkpointed, new_run_dir
+from tessera.sources import publish_version, read_table, table_counts
 
 
 def join_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +41,12 @@ def education_outcomes_refresh(spark: SparkSession, root: str, out_dir: str | No
     """Write the joined outcomes and the four summaries as tables; return their row and column counts.
 
     The joined table is written first and the summaries are computed from
-    the written copy. Each run writes a new folder, so reruns never
-    overwrite tables that readers may hold.
+    the written copy. Each run writes a new version under ``out_dir`` and
+    publishes it at its end, so a rerun replaces what ``current_version``
+    names and never touches tables that readers may hold.
     """
-    out = out_dir or new_run_dir(spark, "education_outcomes")
+    base = out_dir or new_run_dir(spark, "education_outcomes")
+    out = f"{base.rstrip('/')}/version={uuid.uuid4().hex}"
     join_outcomes(spark, root).write.mode("errorifexists").parquet(f"{out}/join_outcomes")
     j = spark.read.parquet(f"{out}/join_outcomes")
     returns = ed.wage_to_debt(j)
@@ -52,7 +56,9 @@ def education_outcomes_refresh(spark: SparkSession, root: str, out_dir: str | No
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
     names = ["join_outcomes", *tables]
-    return table_counts(spark, [(n, f"{out}/{n}") for n in names])
+    counts = checkpointed(table_counts(spark, [(n, f"{out}/{n}") for n in names]))
+    publish_version(spark, base, out)
+    return counts
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import plant as op
 from tessera.plans import plant
-from tessera.session import new_run_dir, run_concurrently, table_path
+from tessera.session import checkpointed, new_run_dir, run_concurrently
 from tessera.sources import (
-    dataset_bytes,
+    publish_version,
     read_curated,
     read_table,
     scan_parquet,
@@ -29,10 +29,6 @@ CURATED = {
     "clean_supplier": ("supplier_reports", op.clean_supplier, ["country"]),
 }
 
-# Raw inputs at least this large are rebalanced before the partitioned write, so a hot folder is split
-# over several tasks; smaller ones use a fixed task count (see write_curated).
-REBALANCE_BYTES = 1 << 30
-
 REPORTS = ("daily_sensor_stats", "defect_by_line_shift", "defect_code_summary", "inventory_risk",
            "supplier_scorecard", "supplier_vs_production", "equipment_monitoring", "sensor_anomaly_impact")
 
@@ -44,8 +40,9 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
     factory and date, inventory by date, quality by product, supplier by
     country) and re-read, which cuts the lineage before the reports. Each
     report is its own sibling folder. A run writes a complete new version
-    under ``out_dir/version=<id>``; a rerun on the same input produces the
-    same tables, and a restart after a failure simply runs again. The five
+    under ``out_dir/version=<id>`` and, once every table could be read and
+    counted, publishes it: ``current_version`` then names it to readers. A
+    failed run changes nothing for them and simply runs again. The five
     cleanings run as concurrent jobs, then six reports; equipment monitoring
     and anomaly impact follow from the written daily sensor report.
     """
@@ -56,8 +53,7 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         raw_name, clean, keys = CURATED[name]
         cleaned = clean(read_table(spark, root, raw_name))
         path = f"{version}/curated/{name}"
-        large = dataset_bytes(spark, table_path(root, raw_name)) >= REBALANCE_BYTES
-        write_curated(cleaned, path, keys, rebalance=large)
+        write_curated(cleaned, path, keys)
         return read_curated(spark, path, cleaned.schema)
 
     curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))
@@ -82,7 +78,9 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
     monitoring = scan_parquet(spark, report_path("equipment_monitoring"))
     write_report(op.sensor_anomaly_impact(monitoring), report_path("sensor_anomaly_impact"))
     written = [(n, curated[n]) for n in CURATED] + [(n, f"{version}/reports/{n}") for n in REPORTS]
-    return table_counts(spark, written)
+    counts = checkpointed(table_counts(spark, written))
+    publish_version(spark, base, version)
+    return counts
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -183,14 +183,17 @@ def strategy_winner(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_ranked_results(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write sweep results sorted by score as CSV, one folder per strategy; return what was written."""
+    """Write sweep results as CSV, one folder per strategy; return the rows and files of each.
+
+    The files of a strategy in order of their names hold its results from the best score down.
+    """
     out = out_dir or new_run_dir(spark, "ranked_results")
-    res = _ranked(_all_rounds(spark, root), ["symbol"])
-    res.repartition("strategy").sortWithinPartitions("strategy", F.col("score").desc(), "symbol", "param_id") \
+    res = checkpointed(_ranked(_all_rounds(spark, root), ["symbol"]))  # the range bounds are sampled first
+    order = ["strategy", F.col("score").desc(), "symbol", "param_id"]
+    res.repartitionByRange(*order).sortWithinPartitions(*order) \
         .write.mode("errorifexists").partitionBy("strategy").option("header", "true").csv(out)
-    back = spark.read.option("header", "true").csv(out)
-    return back.groupBy("strategy").agg(F.count(F.lit(1)).alias("rows"),
-                                        F.count_distinct(F.input_file_name()).alias("files"))
+    back = spark.read.option("header", "true").csv(out).select("strategy", F.input_file_name().alias("file"))
+    return back.groupBy("strategy").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files"))
 
 
 # ---------------------------------------------------------------- walk-forward validation

@@ -46,8 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` and registered as the checkpoint
-    folder if it is not yet; only when the session has none (local runs and
-    tests) a fresh local folder is created and registered.
+    folder if it is not yet. Local sessions without one get a new local
+    folder; on a cluster, whose machines wouldn't share it, that is an error.
     """
     sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -58,10 +58,10 @@ def shared_dir(spark: SparkSession) -> str:
     jdir = sc.getCheckpointDir()
     if jdir:
         return jdir.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tessera-shared-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-shared-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Readers and writers: raw tables with explicit schemas, curated and report sinks, JDBC and other stores."""
 
 from tessera.sources.io import (
-    dataset_bytes,
+    current_version,
+    publish_version,
     read_curated,
     read_table,
     scan_csv,

@@ -50,35 +50,43 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+# So many input partitions at most feed one file of a curated folder.
+PARTITIONS_PER_FILE = 64
+
+
 def write_curated(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists",
-                  num_partitions: int | None = None, rebalance: bool = False) -> None:
-    """Write a curated table partitioned by ``keys`` (pass ``mode="overwrite"`` to replace).
-
-    By default rows are hash-partitioned on the same keys into an explicit
-    number of tasks (the session's shuffle partitions unless given), so each
-    folder is written by one task as one file. The count is explicit because
-    adaptive execution would otherwise merge a small shuffle into a couple of
-    tasks that each write thousands of folders one after another.
-
-    With ``rebalance`` the rows are rebalanced on the keys instead: adaptive
-    execution splits a hot folder (one key holding a large share of rows)
-    over several tasks and files. Use it for large inputs, where merged
-    partitions are still big enough to keep every executor busy.
+                  num_partitions: int | None = None) -> None:
+    """Write a curated table partitioned by ``keys``.
+
+    Rows are hash-partitioned on the keys into an explicit number of tasks
+    (the session's shuffle partitions unless given). Adaptive execution would
+    merge a small shuffle into a couple of tasks that each write thousands of
+    folders one after another. The rows of a folder also go apart by the group
+    of ``PARTITIONS_PER_FILE`` input partitions they come from: a small input
+    gives one file per folder, and a folder that holds much of a large one is
+    written by many tasks.
     """
     keys = list(keys)
-    if keys and rebalance:
-        df = df.hint("rebalance", *keys)
-    elif keys:
+    if keys:
         n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(n, *[F.col(k) for k in keys])
+        group = "input_group"
+        while group in df.columns:
+            group += "_"
+        df = (df.withColumn(group, F.floor(F.spark_partition_id() / PARTITIONS_PER_FILE))
+              .repartition(n, *keys, group).drop(group))
     df.write.mode(mode).partitionBy(*keys).parquet(path)
 
 
-def dataset_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the Parquet files under ``path``: a listing of names and lengths, never contents."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.parquet").load(path).select("length")
-    return int(files.agg(F.sum("length")).first()[0] or 0)
+def publish_version(spark: SparkSession, base: str, version: str) -> None:
+    """Name ``version`` as the one that readers of ``base`` should use from now on."""
+    (spark.createDataFrame([(version,)], "version string").withColumn("published_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/published"))
+
+
+def current_version(spark: SparkSession, base: str) -> str:
+    """Folder of the version published last under ``base``."""
+    published = spark.read.schema("version string, published_at timestamp").parquet(f"{base.rstrip('/')}/published")
+    return published.orderBy(F.desc("published_at")).first()["version"]
 
 
 def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

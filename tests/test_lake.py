@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import lake
 from tests.oracle import assert_same
@@ -30,13 +31,40 @@ def test_landing_gate_flags_a_missing_dataset(spark, tmp_path, sf001):
     assert rows["production"]["ready"] and not rows["inventory"]["exists"]
 
 
-def test_rebalanced_curated_write_keeps_every_row(spark, odd, tmp_path):
-    from tessera.operators import plant as op
-    from tessera.sources import dataset_bytes, read_curated, read_table, write_curated
-    cleaned = op.clean_production(read_table(spark, odd, "production_runs"))
-    for rebalance in (False, True):
-        path = str(tmp_path / f"rebalance={rebalance}")
-        write_curated(cleaned, path, ["factory_id", "shift_date"], rebalance=rebalance)
-        back = read_curated(spark, path, cleaned.schema)
-        assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
-    assert dataset_bytes(spark, str(tmp_path)) > 0
+def test_a_folder_of_many_input_partitions_is_split(spark, tmp_path):
+    from tessera.sources import write_curated
+    rows = spark.range(3000, numPartitions=200).withColumn("day", F.lit("2026-01-01"))
+    write_curated(rows, str(tmp_path / "days"), ["day"], num_partitions=16)
+    back = spark.read.parquet(str(tmp_path / "days"))
+    assert back.count() == 3000 and back.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_reruns_publish_their_version(spark, tmp_path, sf001):
+    from tessera.plans.education import education_outcomes_refresh
+    from tessera.sources import current_version
+    base, seen = str(tmp_path / "education"), set()
+    for _ in range(2):
+        counts = education_outcomes_refresh(spark, sf001, base).count()
+        seen.add(current_version(spark, base))
+        assert spark.read.parquet(f"{current_version(spark, base)}/debt_trend").count() > 0 and counts == 5
+    assert len(seen) == 2
+
+
+def test_rates_at_the_limit_are_within_it(spark):
+    from tessera.operators.plant import supplier_scorecard
+    rows = spark.createDataFrame([("S1", "a", "DE", f"2026-{m:02d}", 0.90, 0.05, 3.0) for m in range(1, 13)],
+                                 "supplier_id string, supplier_name string, country string, report_month string, "
+                                 "on_time_delivery_rate double, supplier_defect_rate double, avg_lead_time_days double")
+    assert supplier_scorecard(rows).first()["risk_level"] == "LOW"
+
+
+def test_ranked_export_keeps_order(spark, sf001, tmp_path):
+    from tessera.plans.strategies import export_ranked_results
+    out = str(tmp_path / "ranked")
+    written = export_ranked_results(spark, sf001, out).collect()
+    for row in written:
+        files = sorted((tmp_path / "ranked" / f"strategy={row['strategy']}").glob("*.csv"))
+        scores = [score for file in files for score in spark.read.option("header", "true").csv(str(file))
+                  .select(F.col("score").cast("double")).toPandas()["score"] if score == score]
+        assert len(files) == row["files"] and scores == sorted(scores, reverse=True)
+    assert written
