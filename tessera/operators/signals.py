@@ -1,10 +1,8 @@
 """Signal rules and parameter sweeps.
 
 A rule is a set of fixed value lists (indicator and rule settings, then
-stop and target multiples) and a vectorised condition on a series' pandas
-frame. Each series is processed once: one grouped pandas pass loops over
-the rule's settings, computing each distinct indicator once, and emits the
-signal bars. Stop/target settings fan out afterwards with ``explode`` over
+stop and target multiples) and two conditions on a bar's indicators and a
+setting. Stop/target settings fan out afterwards with ``explode`` over
 a literal array, and every parameter set is back-tested by the shared
 trade operators keyed by ``(series, param_id)``.
 """
@@ -14,15 +12,18 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import series as ts
 from tessera.operators import trades as tr
 
+Entries = tuple[DataFrame, Column, Column, Column]
+"""Bars with indicators, and over them and a ``setting``: the long and the short condition and the ATR to use."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -31,7 +32,15 @@ class Rule:
     axes: tuple[tuple[str, tuple], ...]  # indicator and rule settings, in grid order
     sl: tuple[float, ...]
     tp: tuple[float, ...]
-    fire: Callable = field(compare=False, hash=False, repr=False)
+    entries: Callable[[DataFrame, Rule, Sequence[str]], Entries] = field(compare=False, hash=False, repr=False)
+
+    def axis(self, name: str) -> tuple:
+        """The values of one setting."""
+        return dict(self.axes)[name]
+
+    def combined(self, *names: str) -> list[tuple]:
+        """All combinations of the values of some settings."""
+        return list(itertools.product(*map(self.axis, names)))
 
     def settings(self) -> list[dict]:
         names = [a for a, _ in self.axes]
@@ -44,162 +53,135 @@ class Rule:
         return len(self.settings()) * len(self.barriers())
 
 
-class _Cache:
-    """Indicators of one series, each computed once per distinct setting."""
-
-    def __init__(self, p: pd.DataFrame):
-        self.p, self._d = p, {}
-        self.h, self.lo, self.c = p["high"], p["low"], p["close"]
-
-    def get(self, key, fn):
-        if key not in self._d:
-            self._d[key] = fn()
-        return self._d[key]
-
-    def ema(self, span):
-        return self.get(("ema", span), lambda: ts.ema(self.c, ts.span_alpha(span)))
-
-    def rsi(self):
-        return self.get("rsi", lambda: ts.rsi(self.c, 14)[2])
-
-    def adx(self):
-        return self.get("adx", lambda: ts.adx(self.h, self.lo, self.c, 14)["adx"])
-
-    def atr(self, period=14):
-        return self.get(("atr", period), lambda: ts.atr(self.h, self.lo, self.c, period))
-
-
-def _up(x: pd.Series, level) -> pd.Series:
-    return (x.shift(1) < level) & (x >= level)
-
-
-def _down(x: pd.Series, level) -> pd.Series:
-    return (x.shift(1) > level) & (x <= level)
-
-
-def fire_supertrend(k: _Cache, s: dict):
-    st = k.get(("st", s["period"], s["mult"]), lambda: ts.supertrend(k.h, k.lo, k.c, s["period"], s["mult"]))
-    t, prev = st["trend"], st["trend"].shift(1)
-    strong, e200, r = k.adx() > s["adx"], k.ema(200), k.rsi()
-    long = (t == 1) & (prev == -1) & strong & (k.c > e200) & (r < 70)
-    short = (t == -1) & (prev == 1) & strong & (k.c < e200) & (r > 30)
-    return long, short, k.atr(s["period"])
-
-
-def fire_ema_macd(k: _Cache, s: dict):
-    e9, e21, e50, e200 = k.ema(9), k.ema(21), k.ema(50), k.ema(200)
-    m = k.get("macd", lambda: ts.macd(k.c))
-    r = k.rsi()
-    strong = (k.adx() > s["adx"]) if s["adx"] > 0 else pd.Series(True, index=k.c.index)
-    slope9 = e9 - e9.shift(2)
-    long = ((e9 > e21) & (e21 > e50) & (m["macd"] > m["macd_signal"]) & (m["macd_hist"] > 0)
-            & (m["hist_slope"] > 0) & (slope9 > 0) & (r > 40) & (r < 65) & strong)
-    short = ((e9 < e21) & (e21 < e50) & (m["macd"] < m["macd_signal"]) & (m["macd_hist"] < 0)
-             & (m["hist_slope"] < 0) & (slope9 < 0) & (r > 35) & (r < 60) & strong)
-    if s["ema200_filter"]:
-        long, short = long & (k.c > e200), short & (k.c < e200)
-    return long, short, k.atr(14)
-
-
-def fire_breakout(k: _Cache, s: dict):
-    n, dev = s["period"], s["dev"]
-    mid = k.get(("bbm", n), lambda: k.c.rolling(n, min_periods=n).mean())
-    sd = k.get(("bbs", n), lambda: k.c.rolling(n, min_periods=n).std(ddof=1))
-    up, dn = mid + dev * sd, mid - dev * sd
-    vol = k.p["volume"]
-    ma = k.get("vma", lambda: vol.rolling(20, min_periods=20).mean())
-    surge = vol > ma * s["vol"]
-    prev = k.c.shift(1)
-    r, e200 = k.rsi(), k.ema(200)
-    long = (prev < up) & (k.c > up) & surge & (r < 72) & (k.c > e200)
-    short = (prev > dn) & (k.c < dn) & surge & (r > 28) & (k.c < e200)
-    return long, short, k.atr(14)
-
-
-def fire_pullback(k: _Cache, s: dict):
-    fast, slow, e200, r = k.ema(s["fast"]), k.ema(s["slow"]), k.ema(200), k.rsi()
-    slope = fast - fast.shift(3)
-    near = (k.c - fast).abs() / fast < 0.008
-    long = (fast > slow) & (slow > e200) & (slope > 0) & _up(r, s["rsi_entry"]) & near
-    short = (fast < slow) & (slow < e200) & (slope < 0) & _down(r, 100 - s["rsi_entry"]) & near
-    return long, short, k.atr(14)
-
-
-def fire_chandelier(k: _Cache, s: dict):
-    ch = k.get(("ch", s["period"], s["mult"]), lambda: ts.chandelier(k.h, k.lo, k.c, s["period"], s["mult"]))
-    mom = k.c / k.c.shift(s["mom_bars"]) - 1
-    r = k.rsi()
-    long = (ch["flip"] > 0) & (mom > s["mom_thresh"]) & (r < 70)
-    short = (ch["flip"] < 0) & (mom < -s["mom_thresh"]) & (r > 30)
-    return long, short, k.atr(s["period"])
-
-
-def fire_dual_rsi(k: _Cache, s: dict):
-    r4 = k.p["rsi_4h"].fillna(50.0)
-    r, e200 = k.rsi(), k.ema(200)
-    long = (r4 > s["bull"]) & _up(r, s["long"]) & (k.c > e200)
-    short = (r4 < s["bear"]) & _down(r, s["short"]) & (k.c < e200)
-    return long, short, k.atr(14)
+def _picked(name: str, choices: Sequence, *axes: str) -> Column:
+    """Column ``<name><i>`` for the setting's place ``i`` among ``choices`` of the named axes."""
+    def chosen(choice) -> Column:
+        values = choice if len(axes) > 1 else (choice,)
+        return reduce(and_, (F.col("setting")[axis] == value for axis, value in zip(axes, values, strict=True)))
+    return F.coalesce(*[F.when(chosen(choice), F.col(f"{name}{i}")) for i, choice in enumerate(choices)])
+
+
+def _before(column: str, keys: Sequence[str], bars: int = 1) -> Column:
+    return F.lag(column, bars).over(Window.partitionBy(*keys).orderBy("bar_no"))
+
+
+def _crosses_up(level: Column) -> Column:
+    return (F.col("last_rsi") < level) & (F.col("rsi") >= level)
+
+
+def _crosses_down(level: Column) -> Column:
+    return (F.col("last_rsi") > level) & (F.col("rsi") <= level)
+
+
+def supertrend_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """The trend turns while ADX is strong, on the EMA's side, and RSI isn't extreme."""
+    periods, settings = rule.axis("period"), rule.combined("period", "mult")
+    found = ts.with_supertrend(ts.with_indicators(bars, keys, emas=[200], atrs=periods, rsi=14, adx=14), settings, keys)
+    found = found.withColumns({f"turn{i}": F.col(f"trend_{i}") - _before(f"trend_{i}", keys) for i in range(len(settings))}
+                              | {f"range{i}": F.col(f"atr{n}") for i, n in enumerate(periods)})
+    turn, strong = _picked("turn", settings, "period", "mult"), F.col("adx") > F.col("setting.adx")
+    return (found, strong & (turn > 0) & (F.col("close") > F.col("ema200")) & (F.col("rsi") < 70),
+            strong & (turn < 0) & (F.col("close") < F.col("ema200")) & (F.col("rsi") > 30), _picked("range", periods, "period"))
+
+
+def ema_macd_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """Averages in order, MACD beyond its signal and moving away, RSI in band."""
+    found = ts.with_indicators(bars, keys, emas=[9, 21, 50, 200], atrs=[14], rsi=14, adx=14, macd=True)
+    found = found.withColumn("slope", F.col("ema9") - _before("ema9", keys, 2))
+    strong = (F.col("setting.adx") == 0) | (F.col("adx") > F.col("setting.adx"))
+    free = ~F.col("setting.ema200_filter")
+    return (found,
+            strong & F.expr("ema9 > ema21 and ema21 > ema50 and macd > macd_signal and macd_hist > 0 and hist_slope > 0"
+                            " and slope > 0 and rsi > 40 and rsi < 65") & (free | F.expr("close > ema200")),
+            strong & F.expr("ema9 < ema21 and ema21 < ema50 and macd < macd_signal and macd_hist < 0 and hist_slope < 0"
+                            " and slope < 0 and rsi > 35 and rsi < 60") & (free | F.expr("close < ema200")), F.col("atr14"))
+
+
+def breakout_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """The close leaves the band on high volume, on the EMA's side."""
+    periods = rule.axis("period")
+    found = ts.with_indicators(bars, keys, emas=[200], atrs=[14], rsi=14).withColumns(
+        {f"middle{i}": ts.rolling("close", n, F.avg, keys) for i, n in enumerate(periods)}
+        | {f"spread{i}": ts.rolling("close", n, F.stddev_samp, keys) for i, n in enumerate(periods)}
+        | {"usual_volume": ts.rolling("volume", 20, F.avg, keys), "last_close": _before("close", keys)})
+    middle, room = _picked("middle", periods, "period"), F.col("setting.dev") * _picked("spread", periods, "period")
+    surge = F.col("volume") > F.col("usual_volume") * F.col("setting.vol")
+    return (found,
+            surge & (F.col("last_close") < middle + room) & (F.col("close") > middle + room) & F.expr("rsi < 72 and close > ema200"),
+            surge & (F.col("last_close") > middle - room) & (F.col("close") < middle - room) & F.expr("rsi > 28 and close < ema200"),
+            F.col("atr14"))
+
+
+def pullback_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """RSI turns back into the trend while the close is near the fast average."""
+    fasts, slows = rule.axis("fast"), rule.axis("slow")
+    found = ts.with_indicators(bars, keys, emas=[*fasts, *slows, 200], atrs=[14], rsi=14)
+    found = found.withColumns({f"fast{i}": F.col(f"ema{n}") for i, n in enumerate(fasts)}
+                              | {f"slow{i}": F.col(f"ema{n}") for i, n in enumerate(slows)}
+                              | {f"slope{i}": F.col(f"ema{n}") - _before(f"ema{n}", keys, 3) for i, n in enumerate(fasts)}
+                              | {"last_rsi": _before("rsi", keys)})
+    fast, slow, slope = _picked("fast", fasts, "fast"), _picked("slow", slows, "slow"), _picked("slope", fasts, "fast")
+    near, entry = F.abs(F.col("close") - fast) / fast < 0.008, F.col("setting.rsi_entry")
+    return (found, near & (fast > slow) & (slow > F.col("ema200")) & (slope > 0) & _crosses_up(entry),
+            near & (fast < slow) & (slow < F.col("ema200")) & (slope < 0) & _crosses_down(100 - entry), F.col("atr14"))
+
+
+def chandelier_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """The chandelier trend flips with momentum while RSI isn't extreme."""
+    periods, settings, spans = rule.axis("period"), rule.combined("period", "mult"), rule.axis("mom_bars")
+    found = ts.with_chandelier(ts.with_indicators(bars, keys, atrs=periods, rsi=14), settings, keys)
+    found = found.withColumns({f"moved{i}": F.col("close") / _before("close", keys, n) - 1 for i, n in enumerate(spans)}
+                              | {f"range{i}": F.col(f"atr{n}") for i, n in enumerate(periods)})
+    flip, moved, least = _picked("flip_", settings, "period", "mult"), _picked("moved", spans, "mom_bars"), F.col("setting.mom_thresh")
+    return (found, (flip > 0) & (moved > least) & (F.col("rsi") < 70), (flip < 0) & (moved < -least) & (F.col("rsi") > 30),
+            _picked("range", periods, "period"))
+
+
+def dual_rsi_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
+    """Hourly RSI crosses a level while the 4-hour RSI and the EMA agree on the trend."""
+    found = ts.with_indicators(bars, keys, emas=[200], atrs=[14], rsi=14).withColumn("last_rsi", _before("rsi", keys))
+    regime = F.coalesce("rsi_4h", F.lit(50.0))
+    return (found, (regime > F.col("setting.bull")) & _crosses_up(F.col("setting.long")) & F.expr("close > ema200"),
+            (regime < F.col("setting.bear")) & _crosses_down(F.col("setting.short")) & F.expr("close < ema200"), F.col("atr14"))
 
 
 SUPERTREND = Rule("supertrend", "4h", (("period", (7, 10, 14)), ("mult", (2.5, 3.0, 3.5)), ("adx", (20, 25, 30))),
-                  (1.2, 1.5, 2.0), (3.0, 3.5, 4.5), fire_supertrend)
+                  (1.2, 1.5, 2.0), (3.0, 3.5, 4.5), supertrend_entries)
 EMA_MACD = Rule("ema_macd", "1h", (("adx", (0, 20, 25)), ("ema200_filter", (True, False))),
-                (0.8, 1.2, 1.5), (2.0, 2.5, 3.0), fire_ema_macd)
+                (0.8, 1.2, 1.5), (2.0, 2.5, 3.0), ema_macd_entries)
 BREAKOUT = Rule("breakout", "1h", (("period", (14, 20, 25)), ("dev", (1.8, 2.0, 2.3)), ("vol", (1.3, 1.5, 1.8))),
-                (1.0, 1.5, 2.0), (2.0, 2.5, 3.0), fire_breakout)
+                (1.0, 1.5, 2.0), (2.0, 2.5, 3.0), breakout_entries)
 PULLBACK = Rule("pullback", "4h", (("fast", (9, 13, 21)), ("slow", (50, 100)), ("rsi_entry", (35, 40, 45))),
-                (1.0, 1.5, 2.0), (2.5, 3.5, 4.5), fire_pullback)
+                (1.0, 1.5, 2.0), (2.5, 3.5, 4.5), pullback_entries)
 CHANDELIER = Rule("chandelier", "4h", (("period", (14, 22)), ("mult", (2.0, 3.0, 4.0)), ("mom_bars", (3, 6)),
-                                       ("mom_thresh", (0.005, 0.01))), (1.0, 1.5), (2.5, 3.5), fire_chandelier)
+                                       ("mom_thresh", (0.005, 0.01))), (1.0, 1.5), (2.5, 3.5), chandelier_entries)
 DUAL_RSI = Rule("dual_rsi", "1h+4h", (("bull", (55, 60)), ("bear", (40, 45)), ("long", (30, 35, 40)),
-                                      ("short", (60, 65, 70))), (1.0, 1.5), (2.5, 3.0), fire_dual_rsi)
+                                      ("short", (60, 65, 70))), (1.0, 1.5), (2.5, 3.0), dual_rsi_entries)
 # walk-forward grid of the dual-RSI rule
 DUAL_RSI_WALK_FORWARD = Rule("dual_rsi", "1h+4h", (("bull", (50, 55, 60)), ("bear", (35, 40, 45)),
                                                    ("long", (25, 30, 35)), ("short", (60, 65, 70))),
-                             (1.0, 1.5, 2.0), (2.5, 3.0, 3.5), fire_dual_rsi)
+                             (1.0, 1.5, 2.0), (2.5, 3.0, 3.5), dual_rsi_entries)
 # in-sample grid of the dual-RSI rule: thresholds in steps of 5
 DUAL_RSI_IN_SAMPLE = Rule("dual_rsi", "1h+4h", (("bull", (45, 50, 55, 60)), ("bear", (35, 40, 45, 50)),
                                                 ("long", (25, 30, 35, 40)), ("short", (55, 60, 65, 70))),
-                          (1.0, 1.5, 2.0), (2.5, 3.0, 3.5), fire_dual_rsi)
+                          (1.0, 1.5, 2.0), (2.5, 3.0, 3.5), dual_rsi_entries)
 FIXED_SET = {"bull": 55, "bear": 40, "long": 30, "short": 65, "sl_mult": 1.5, "tp_mult": 3.0}
 
 
-def _key_type(k):
-    return "string" if k == "symbol" else "int"
-
-
 def rule_signals(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> DataFrame:
     """Signal bars of every setting of ``rule``: keys, signal_id, signal_bar, direction, atr.
 
-    One grouped pandas pass per series; settings are looped inside it so a
-    series is read once and each distinct indicator is computed once.
+    Indicators are computed once for each series. The bars are then spread
+    over all tasks, where each meets every setting; their number is fixed by
+    the rule.
     """
-    keys = list(keys)
-    settings = rule.settings()
-
-    def run(p: pd.DataFrame) -> pd.DataFrame:
-        p = p.sort_values("bar_no", kind="mergesort").reset_index(drop=True)
-        k = _Cache(p)
-        parts = []
-        bar = p["bar_no"].to_numpy()
-        for sid, s in enumerate(settings):
-            long, short, atr = rule.fire(k, s)
-            for mask, d in ((long, 1), (short, -1)):
-                m = mask.fillna(False).to_numpy(dtype=bool)
-                if m.any():
-                    parts.append(pd.DataFrame({"signal_id": sid, "signal_bar": bar[m], "direction": d,
-                                               "atr": atr.to_numpy()[m]}))
-        out = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
-            {"signal_id": [], "signal_bar": [], "direction": [], "atr": []})
-        for kk in keys:
-            out.insert(0, kk, p[kk].iloc[0] if len(p) else None)
-        return out[keys + ["signal_id", "signal_bar", "direction", "atr"]].astype(
-            {"signal_id": "int32", "signal_bar": "int32", "direction": "int32", "atr": "float64"})
-
-    schema = ", ".join(f"{k} {_key_type(k)}" for k in keys) + \
-        ", signal_id int, signal_bar int, direction int, atr double"
-    return bars.groupBy(*keys).applyInPandas(run, schema)
+    found, long, short, atr = rule.entries(bars, rule, keys)
+    settings = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in setting.items()])
+                         for setting in rule.settings()])
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tried = found.repartition(tasks, *keys, "bar_no").select("*", F.posexplode(settings).alias("signal_id", "setting"))
+    return tried.select(*keys, "signal_id", F.col("bar_no").alias("signal_bar"),
+                        F.when(long, 1).when(short, -1).alias("direction"), atr.alias("atr")).where("direction is not null")
 
 
 def param_table(spark: SparkSession, rule: Rule) -> DataFrame:

@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from tessera.operators import series as ts
 from tessera.operators import trades as tr
 from tessera.plans import market
+from tessera.session import checkpointed
 
 
 def rsi_cross_signals(bars: DataFrame, long_level: float = 30.0, short_level: float = 70.0,
                       atr_period: int = 14) -> DataFrame:
     """Long when RSI crosses up ``long_level``, short when it crosses down ``short_level``,
     with the signal bar's ATR."""
-    r = ts.rsi_series(bars, 14)
-    up, _ = ts.level_cross(r, "rsi", long_level)
-    _, down = ts.level_cross(r, "rsi", short_level)
-    crosses = r.select("symbol", "bar_no", up.alias("_up"), down.alias("_down"))
-    a = ts.atr_series(bars, atr_period).select("symbol", "bar_no", "atr")
-    sig = crosses.join(a, ["symbol", "bar_no"])
-    longs = sig.where("_up").select("symbol", F.col("bar_no").alias("signal_bar"), F.lit(1).alias("direction"), "atr")
-    shorts = sig.where("_down").select("symbol", F.col("bar_no").alias("signal_bar"), F.lit(-1).alias("direction"), "atr")
-    return longs.unionByName(shorts)
+    found = ts.with_indicators(bars, rsi=14, atrs=[atr_period])
+    up, _ = ts.level_cross(found, "rsi", long_level)
+    _, down = ts.level_cross(found, "rsi", short_level)
+    return found.select("symbol", F.col("bar_no").alias("signal_bar"), F.when(up, 1).when(down, -1).alias("direction"),
+                        F.col(f"atr{atr_period}").alias("atr")).where("direction is not null")
 
 
 def _barriers(spark, root):
@@ -39,7 +36,8 @@ def trade_barriers(spark: SparkSession, root: str) -> DataFrame:
 def first_touch_exits(spark: SparkSession, root: str) -> DataFrame:
     """The first later bar reaching each entry's stop or target, with the exit price."""
     bars, b = _barriers(spark, root)
-    ex = tr.first_touch(b.select("symbol", "entry_bar", "direction", "sl", "tp", "fill"), bars)
+    # the exit search reads the entries several times
+    ex = tr.first_touch(checkpointed(b.select("symbol", "entry_bar", "direction", "sl", "tp", "fill")), bars)
     return ex.select("symbol", "entry_bar", "direction", "fill", "exit_bar", "exit_price", "reason")
 
 

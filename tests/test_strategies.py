@@ -1,19 +1,43 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import series as ts
 from tessera.operators import signals as sg
 from tessera.plans import strategies as st
 
 ONE_SET = sg.Rule("dual_rsi", "1h+4h", (("bull", (55,)), ("bear", (40,)), ("long", (30,)), ("short", (65,))),
-                  (1.5,), (3.0,), sg.fire_dual_rsi)
+                  (1.5,), (3.0,), sg.dual_rsi_entries)
+
+
+def _plain_signals(p):
+    """The dual-RSI rule (55, 40, 30, 65), bar by bar: which bars are long and short, and the ATR."""
+    long, short, atrs = [], [], []
+    gain = loss = atr = None
+    ema, rsi = p.close[0], None
+    for i in range(len(p)):
+        move = p.close[i] - p.close[i - 1] if i else 0.0
+        span = p.high[i] - p.low[i]
+        if i:
+            span = max(span, abs(p.high[i] - p.close[i - 1]), abs(p.low[i] - p.close[i - 1]))
+            ema += 2 / 201 * (p.close[i] - ema)
+            up, down = max(move, 0.0), max(-move, 0.0)
+            gain = up if gain is None else gain + 2 / 15 * (up - gain)
+            loss = down if loss is None else loss + 2 / 15 * (down - loss)
+        atr = span if atr is None else atr + (span - atr) / 14
+        last, rsi = rsi, 100 - 100 / (1 + gain / loss) if loss else None
+        known = last is not None and rsi is not None
+        slow = 50.0 if p.rsi_4h[i] is None or p.rsi_4h[i] != p.rsi_4h[i] else p.rsi_4h[i]
+        long.append(known and slow > 55 and last < 30 <= rsi and p.close[i] > ema)
+        short.append(known and slow < 40 and last > 65 >= rsi and p.close[i] < ema)
+        atrs.append(atr)
+    return long, short, atrs
 
 
 def _sequential_ledger(p, rule, lag):
     """A plain account loop over one series: enter, scan forward for the first barrier, compound."""
     p = p.sort_values("bar_no").reset_index(drop=True)
-    s = rule.settings()[0]
     sl_m, tp_m = rule.barriers()[0]
-    long, short, atr = rule.fire(sg._Cache(p), s)
+    long, short, atr = _plain_signals(p)
     cands = sorted([(int(p.bar_no[i]) + lag, 1, float(atr[i])) for i in range(len(p)) if long[i]]
                    + [(int(p.bar_no[i]) + lag, -1, float(atr[i])) for i in range(len(p)) if short[i]])
     by_bar = {int(b): i for i, b in enumerate(p.bar_no)}
@@ -76,3 +100,25 @@ def test_fold_verdicts(spark):
     got = {r["fold"]: r["verdict"] for r in st.fold_robustness_of(res, folds).collect()}
     # exactly 80% positive with a positive median; exactly 40% positive; all negative; empty fold
     assert got == {1: "ROBUST", 2: "FRAGILE", 3: "FAILS", 4: "NO DATA"}
+
+
+def test_supertrend_entries_follow_their_rule(spark, sf001):
+    bars = st.plain_inputs(spark, sf001)["4h"]
+    rule = sg.Rule("supertrend", "4h", (("period", (7, 10)), ("mult", (2.5,)), ("adx", (20, 25))), (1.5,), (3.0,),
+                   sg.supertrend_entries)
+    got = {(r["symbol"], r["signal_id"], r["signal_bar"], r["direction"]) for r in sg.rule_signals(bars, rule, ["symbol"]).collect()}
+    expected = set()
+    keys = ["symbol", "bar_no"]
+    plain = (ts.adx_series(bars).select(*keys, "adx").join(ts.rsi_series(bars).select(*keys, "rsi"), keys)
+             .join(ts.ema_series(bars, (200,)).select(*keys, "ema200"), keys).join(bars.select(*keys, "close"), keys))
+    for signal_id, (period, least) in enumerate([(7, 20), (7, 25), (10, 20), (10, 25)]):
+        trend = ts.supertrend_series(bars, period, 2.5).select(*keys, "trend")
+        last = None
+        for r in plain.join(trend, keys).orderBy(*keys).collect():
+            if last and last["symbol"] == r["symbol"] and last["trend"] != r["trend"] and r["adx"] > least and r["rsi"]:
+                if r["trend"] == 1 and r["close"] > r["ema200"] and r["rsi"] < 70:
+                    expected.add((r["symbol"], signal_id, r["bar_no"], 1))
+                if r["trend"] == -1 and r["close"] < r["ema200"] and r["rsi"] > 30:
+                    expected.add((r["symbol"], signal_id, r["bar_no"], -1))
+            last = r
+    assert expected and got == expected
