@@ -38,7 +38,7 @@ def lenient_timestamp(col) -> Column:
     Accepts ``yyyy-MM-dd HH:mm:ss`` and ISO 8601 with ``T`` and an optional
     trailing ``Z``; other text gives NULL. Requires a UTC session time zone.
     """
-    c = F.trim(_c(col))
+    c = _c(col)
     iso = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z?$", "$1 $2")
     return F.when(iso.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                   F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")))

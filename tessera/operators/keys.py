@@ -5,26 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_WIDTH = 4096
+from tessera.session import checkpointed
 
 
 def assign_surrogate_keys(new: DataFrame, id_col: str, key_col: str, start: int = 0,
                           order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Number ``new`` rows ``start+1, start+2, ...`` in ``(order_cols..., id_col)`` order.
 
-    Rows are split into buckets of ``BUCKET_WIDTH`` consecutive ids (so a
-    bucket never holds more than that many distinct ids); each bucket is
-    numbered on its own, and the bucket offsets come from the running sum of
-    the small per-bucket count table. ``new`` must hold one row per id.
+    Rows are dealt into as many ranges of that order as there are shuffle
+    partitions, however sparse the ids are, and kept so by a checkpoint. Each
+    range is numbered on its own, from the number of rows in those before it.
+    ``new`` must hold one row per id.
     """
-    order = list(order_cols)
-    bucket = F.floor(F.col(id_col) / F.lit(BUCKET_WIDTH))
-    df = new.withColumn("_bucket", F.struct(*[F.col(c) for c in order], bucket.alias("b")))
-    counts = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"))
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order], F.col(id_col))
-    numbered = df.withColumn("_rn", F.row_number().over(w))
-    return numbered.join(F.broadcast(offsets), "_bucket").select(
-        *[c for c in new.columns],
-        (F.lit(start) + F.col("_off") + F.col("_rn")).cast("long").alias(key_col))
+    order = [*order_cols, id_col]
+    ranged = checkpointed(new.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn("_place", place).join(F.broadcast(offsets), "_range").select(
+        *new.columns, (F.lit(start) + F.col("_before") + F.col("_place")).cast("long").alias(key_col))

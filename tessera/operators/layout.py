@@ -61,7 +61,7 @@ def conform_quality(raw: DataFrame, defect_count=None) -> DataFrame:
     it names a defect type and its severity is not 'none', else zero; pass
     ``defect_count`` (a column or number) to use a known count instead.
     """
-    named = F.col("defect_type").isNotNull() & (F.length(F.trim("defect_type")) > 0)
+    named = ~F.lower(F.trim(F.coalesce("defect_type", F.lit("")))).isin("", "none")
     found = named & (F.lower(F.trim(F.coalesce(F.col("severity"), F.lit("")))) != "none")
     count = F.when(found, 1).otherwise(0) if defect_count is None else defect_count
     m = F.col("measurements")
@@ -101,6 +101,26 @@ def conform_supplier(deliveries: DataFrame, supplier_name=None) -> DataFrame:
         .select(*SUPPLIER_REPORTS.fieldNames())
 
 
+def supplier_months(deliveries: DataFrame) -> DataFrame:
+    """Deliveries rolled up to one report per supplier, country and month of actual delivery.
+
+    Repeated rows count once. Defects are weighted by the quantity delivered;
+    a rate is NULL where no delivery tells it.
+    """
+    ordered, expected, actual = (lenient_date(f"{name}_date") for name in ("order", "expected_delivery", "actual_delivery"))
+    score, quantity = F.col("quality_score"), F.col("quantity_delivered")
+    scored = score.between(0, 100) & (quantity > 0)
+    rows = deliveries.distinct().select(
+        F.trim("supplier_id").alias("supplier_id"), F.date_format(actual, "yyyy-MM").alias("report_month"),
+        F.upper(F.trim("country")).alias("country"), (actual <= expected).cast("double").alias("on_time"),
+        F.when(scored, (1 - score / 100) * quantity).alias("defective"), F.when(scored, quantity).alias("weight"),
+        F.date_diff(actual, ordered).alias("days"))
+    return (rows.where("supplier_id is not null and report_month is not null").groupBy("supplier_id", "report_month", "country")
+            .agg(F.avg("on_time").alias("on_time_delivery_rate"), (F.sum("defective") / F.sum("weight")).alias("supplier_defect_rate"),
+                 F.avg("days").alias("avg_lead_time_days"))
+            .withColumn("supplier_name", F.lit(None).cast("string")).select(*SUPPLIER_REPORTS.fieldNames()))
+
+
 def conform_production(raw: DataFrame, supplier_id=None, downtime_minutes=None) -> DataFrame:
     """Production records with ``line_id``, ``timestamp`` and ``defect_count`` to the batch layout.
 

@@ -11,6 +11,7 @@ from tessera.operators import plant as op
 from tessera.plans import plant
 from tessera.session import checkpointed, new_run_dir, run_concurrently
 from tessera.sources import (
+    current_version,
     publish_version,
     read_curated,
     read_table,
@@ -88,6 +89,27 @@ def lake_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_lake(spark, root)
 
 
+def curated_partition_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and files of each folder of the curated tables after a refresh, to watch small files and hot folders."""
+    base = new_run_dir(spark, "lake")
+    refresh_lake(spark, root, base)
+    version = current_version(spark, base)
+    folders = None
+    for name, (raw, clean, keys) in CURATED.items():
+        table = spark.read.schema(clean(read_table(spark, root, raw)).schema).parquet(f"{version}/curated/{name}")
+        values = [F.col(key).cast("string") for key in keys] + [F.lit(None).cast("string")]
+        rows = table.select(F.lit(name).alias("table_name"), values[0].alias("value_1"), values[1].alias("value_2"),
+                            F.col("_metadata.file_path").alias("file"))
+        folders = rows if folders is None else folders.unionAll(rows)
+    group = ("table_name", "value_1", "value_2")
+    folders = (folders.groupBy(*group, "file").agg(F.count("*").alias("n")).groupBy(*group)
+               .agg(F.sum("n").alias("row_count"), F.count("*").alias("file_count")))
+    folders = checkpointed(folders)
+    tables = folders.groupBy("table_name").agg(F.count("*").alias("folder_count"), F.sum("row_count").alias("total"))
+    return folders.join(tables, "table_name").select(
+        *group, "row_count", "file_count", "folder_count", (F.col("row_count") / F.col("total") * 100).alias("share_pct"))
+
+
 def landing_gate(spark: SparkSession, landing: str) -> DataFrame:
     """Whether each landing dataset exists, and whether those that must hold files do.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import series as ts
@@ -150,6 +150,23 @@ def fold_bars_4h(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return assign_folds_by_day(ts.resample_bars(b1), ts.time_folds(b1, k)).select("symbol", "ts", "fold")
 
 
+def bar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bars on which every indicator exists, numbered anew without gaps.
+
+    Indicators are computed over all bars before incomplete ones are left out.
+    """
+    bars = load_bars(spark, root)
+    middle, spread = ts.rolling("close", 20, F.avg), ts.rolling("close", 20, F.stddev_samp)
+    found = ts.with_indicators(bars, emas=(9, 21, 50, 200), atrs=(14,), rsi=14, adx=14, macd=True).withColumns({
+        "atr": F.col("atr14"), "bb_mid": middle, "bb_up": middle + 2 * spread, "bb_dn": middle - 2 * spread,
+        "vol_ma20": ts.rolling("volume", 20, F.avg)})
+    slow = rsi_4h_asof(bars, ts.resample_bars(bars)).select("symbol", "ts", "rsi_4h")
+    values = ("open", "high", "low", "close", "volume", "ema9", "ema21", "ema50", "ema200", "atr", "rsi", "adx", "macd",
+              "macd_signal", "macd_hist", "hist_slope", "bb_mid", "bb_up", "bb_dn", "vol_ma20", "rsi_4h")
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("ts")).alias("feature_no")
+    return found.join(slow, ["symbol", "ts"]).dropna(subset=list(values)).select("symbol", "ts", number, *values)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 LOAD_BARS_SQL = """
@@ -357,3 +374,16 @@ b AS (SELECT symbol, ts, ts + INTERVAL 1 HOUR AS close_at FROM ({LOAD_BARS_SQL})
 SELECT b.symbol, b.ts, r4.h4_ts, r4.rsi_4h
 FROM b ASOF LEFT JOIN r4 ON b.symbol = r4.symbol AND b.close_at >= r4.h4_end
 """
+
+BAR_FEATURES_SQL = f"""
+WITH f AS (SELECT b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume, ema9, ema21, ema50, ema200, atr, rsi, adx, macd,
+                  macd_signal, macd_hist, hist_slope, bb_mid, bb_up, bb_dn, vol_ma20, rsi_4h
+           FROM ({LOAD_BARS_SQL}) b JOIN ({EMA_SERIES_SQL}) USING (symbol, ts) JOIN ({ATR_14_SQL}) USING (symbol, ts)
+           JOIN (SELECT symbol, ts, rsi FROM ({RSI_14_SQL})) USING (symbol, ts)
+           JOIN (SELECT symbol, ts, adx FROM ({ADX_14_SQL})) USING (symbol, ts) JOIN ({MACD_SERIES_SQL}) USING (symbol, ts)
+           JOIN ({BOLLINGER_BANDS_SQL}) USING (symbol, ts)
+           JOIN (SELECT symbol, ts, vol_ma20 FROM ({VOLUME_SURGE_SQL})) USING (symbol, ts)
+           JOIN (SELECT symbol, ts, rsi_4h FROM ({ASOF_4H_RSI_SQL})) USING (symbol, ts))
+SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts)::INT AS feature_no, f.* EXCLUDE (symbol, ts) FROM f
+WHERE ema200 + atr + rsi + adx + macd_signal + hist_slope + bb_mid + bb_up + bb_dn + vol_ma20 + rsi_4h IS NOT NULL
+"""

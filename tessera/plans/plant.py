@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import lenient_date, lenient_timestamp
+from tessera.operators import layout
 from tessera.operators import plant as op
 from tessera.operators.relational import top_n
 from tessera.sources import read_table
@@ -182,6 +184,32 @@ def approx_vibration_p95(spark: SparkSession, root: str) -> DataFrame:
     return op.approx_vibration_p95(read_table(spark, root, "sensor_readings"))
 
 
+def tolerance_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, measured inspections outside their tolerance, and those that passed all the same."""
+    rows = read_table(spark, root, "inspections").where("inspection_id is not null and product_id is not null").distinct()
+    size = F.col("measurements")
+    measured = rows.select(F.trim("product_id").alias("product_id"), F.lower(F.trim("severity")).alias("severity"),
+                           (F.abs(size["deviation_mm"]) > size["tolerance_mm"]).alias("breach")).where("breach is not null")
+    return measured.groupBy("product_id").agg(
+        F.count("*").alias("measured"), F.count_if("breach").alias("breaches"),
+        (F.count_if("breach") / F.count("*") * 100).alias("breach_pct"),
+        F.count_if(F.col("breach") & F.col("severity").eqNullSafe("none")).alias("passed_breaches"))
+
+
+def conform_quality_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamped inspections in the columns of the batch job's inspections."""
+    raw = read_table(spark, root, "quality_inspections")
+    readable = F.when(lenient_timestamp("timestamp").isNotNull(), F.col("timestamp"))
+    rows = layout.conform_quality(raw.withColumn("timestamp", readable))
+    return rows.select("inspection_id", "product_id", lenient_date("inspection_date").alias("inspection_date"),
+                       "defect_count", "defect_code", "severity", "measurements.*")
+
+
+def conform_supplier_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier deliveries rolled up to one report per supplier, country and month of delivery."""
+    return layout.supplier_months(read_table(spark, root, "supplier_deliveries"))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 CLEAN_PRODUCTION_SQL = """
@@ -422,3 +450,27 @@ p AS (SELECT c.machine_id, min(v) AS vib_p95 FROM c JOIN m ON c.machine_id IS NO
 SELECT m.machine_id, temp_mean, temp_std, vib_mean, vib_std, vib_p95, reading_count
 FROM m LEFT JOIN p ON m.machine_id IS NOT DISTINCT FROM p.machine_id
 """
+
+TOLERANCE_BREACHES_SQL = """
+WITH m AS (SELECT trim(product_id) AS product_id, lower(trim(severity)) AS severity,
+                  abs(measurements.deviation_mm) > measurements.tolerance_mm AS breach
+           FROM (SELECT DISTINCT * FROM inspections) WHERE inspection_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT product_id, count(*) AS measured, count(*) FILTER (breach) AS breaches,
+       count(*) FILTER (breach) / count(*) * 100 AS breach_pct,
+       count(*) FILTER (breach AND severity = 'none') AS passed_breaches
+FROM m WHERE breach IS NOT NULL GROUP BY product_id
+"""
+
+CONFORM_SUPPLIER_DELIVERIES_SQL = """
+WITH d AS (SELECT trim(supplier_id) AS supplier_id, upper(trim(country)) AS country, quality_score, quantity_delivered,
+                  try_strptime(order_date, '%Y-%m-%d')::DATE AS ordered,
+                  try_strptime(expected_delivery_date, '%Y-%m-%d')::DATE AS expected,
+                  try_strptime(actual_delivery_date, '%Y-%m-%d')::DATE AS actual
+           FROM (SELECT DISTINCT * FROM supplier_deliveries))
+SELECT supplier_id, strftime(actual, '%Y-%m') AS report_month, NULL::VARCHAR AS supplier_name, country,
+       avg((actual <= expected)::INT) AS on_time_delivery_rate,
+       sum((1 - quality_score / 100) * quantity_delivered) FILTER (quality_score BETWEEN 0 AND 100 AND quantity_delivered > 0)
+         / sum(quantity_delivered) FILTER (quality_score BETWEEN 0 AND 100 AND quantity_delivered > 0) AS supplier_defect_rate,
+       avg(actual - ordered) AS avg_lead_time_days
+FROM d WHERE supplier_id IS NOT NULL AND actual IS NOT NULL GROUP BY ALL
+"""

@@ -155,7 +155,7 @@ class WarehouseLoader:
         marks = f"{self.out}/_commits"
         if not self._exists(marks):
             return {}
-        rows = self.spark.read.json(marks).collect()
+        rows = self.spark.read.schema("batch int, attempt string").json(marks).collect()
         return {int(r["batch"]): r["attempt"] for r in rows}
 
     def _attempt_dir(self, b: int, attempt: str) -> str:
@@ -236,7 +236,8 @@ class WarehouseLoader:
                          outputs)
 
         marker = spark.createDataFrame([(b, attempt)], "batch int, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.out}/_commits/batch={b}")
+        # a load that stopped here may have left the folder without a marker
+        marker.coalesce(1).write.mode("append").json(f"{self.out}/_commits/batch={b}")
 
 
 FACT_COLUMNS = ("source_order_id", "date_key", "source_customer_id", "source_product_id",
@@ -268,6 +269,26 @@ def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
         .select("date_key", "full_date", "day_name", "is_weekend", "orders", "units", "revenue")
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded sales by quarter, product category and customer state, with all subtotals.
+
+    The flags ``by_*`` say what a row is grouped by, which tells a missing
+    category or state from a subtotal.
+    """
+    wh = refresh_warehouse(spark, root)
+    quarter = F.concat_ws("-Q", "year", "quarter").alias("quarter")
+    sales = (wh.table("fact_sales").select("date_key", "product_key", "customer_key", "source_customer_id", "quantity", "total_price")
+             .join(wh.table("dim_date").select("date_key", quarter), "date_key")
+             .join(wh.table("dim_product").select("product_key", "category"), "product_key")
+             .join(wh.table("dim_customer").select("customer_key", "state"), "customer_key"))
+    groups = ("quarter", "category", "state")
+    return sales.cube(*groups).agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in groups],
+        F.count("*").alias("orders"), F.count_distinct("source_customer_id").alias("customers"),
+        F.sum("quantity").alias("units"), F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
+    ).select(*[f"by_{name}" for name in groups], *groups, "orders", "customers", "units", "revenue")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _PREC = "extract_batch * 2 + CASE WHEN shard = 'ne' THEN 1 ELSE 0 END"
@@ -441,3 +462,14 @@ SELECT f.date_key, d.full_date, d.day_name, d.is_weekend, count(*) AS orders,
 FROM ({WAREHOUSE_REFRESH_SQL}) f JOIN ({DATE_DIMENSION_SQL}) d USING (date_key)
 GROUP BY ALL
 """
+
+SALES_CUBE_SQL = f"""
+WITH s AS (SELECT d.year || '-Q' || d.quarter AS quarter, p.category, c.state, f.*
+           FROM ({WAREHOUSE_REFRESH_SQL}) f JOIN ({DATE_DIMENSION_SQL}) d USING (date_key)
+           JOIN ({UPSERT_PRODUCT_DIMENSION_SQL}) p USING (source_product_id)
+           JOIN ({UPSERT_CUSTOMER_DIMENSION_SQL}) c USING (source_customer_id))
+SELECT grouping(quarter) = 0 AS by_quarter, grouping(category) = 0 AS by_category, grouping(state) = 0 AS by_state,
+       quarter, category, state, count(*) AS orders, count(DISTINCT source_customer_id) AS customers,
+       sum(quantity)::BIGINT AS units, sum(total_price)::DECIMAL(20, 2) AS revenue
+FROM s GROUP BY CUBE (quarter, category, state)
+"""

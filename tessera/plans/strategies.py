@@ -168,6 +168,15 @@ def top_params(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return _ranked(_all_rounds(spark, root), ["symbol"]).where(F.col("rank") <= n)
 
 
+def sweep_param_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Each parameter set's scores over all series, ranked within its strategy by the worst of them."""
+    sets = _all_rounds(spark, root).groupBy("strategy", "param_id", "params", "sl_mult", "tp_mult").agg(
+        F.count("*").alias("series"), F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("score_spread"),
+        F.min("score").alias("worst_score"), F.max("score").alias("best_score"))
+    order = Window.partitionBy("strategy").orderBy(F.desc("series"), F.desc("worst_score"), "param_id")
+    return sets.withColumn("rank", F.row_number().over(order))
+
+
 def strategy_winner(spark: SparkSession, root: str) -> DataFrame:
     """Best set per strategy and series, and the overall best per series (earlier strategy wins ties)."""
     res = checkpointed(_all_rounds(spark, root))
@@ -207,8 +216,10 @@ def walk_forward_results(spark: SparkSession, root: str, k: int = 4) -> DataFram
 
 
 def walk_forward_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Dual-RSI sweep and fixed set per fold, indicators and capital restarted per fold."""
-    return walk_forward_results(spark, root)
+    """Dual-RSI sweep and fixed set per fold, indicators and capital restarted per fold, with the fold's verdict."""
+    results = walk_forward_results(spark, root)
+    verdicts = fold_robustness_of(results, results.select("symbol", "fold").distinct())
+    return results.join(verdicts.select("symbol", "fold", "verdict"), ["symbol", "fold"])
 
 
 def fold_robustness_of(results: DataFrame, folds: DataFrame) -> DataFrame:

@@ -197,6 +197,46 @@ def stalled_feeds(events: DataFrame, gap_seconds: int = 10) -> DataFrame:
     return gaps.withColumn("gap_seconds", secs).where(F.col("gap_seconds") > gap_seconds)
 
 
+def alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Alert windows of a machine that overlap or touch, merged into incidents.
+
+    Windows that start together are merged first, so a machine has at most two
+    rows for each minute to put in order.
+    """
+    level = F.when(F.bool_or(F.col("alert_level") == "CRITICAL"), "CRITICAL").otherwise("WARNING").alias("alert_level")
+    windows = alerts.groupBy("machine_id", "window_start").agg(
+        F.max("window_end").alias("window_end"), level, F.max("avg_temp").alias("avg_temp"), F.max("avg_vibration").alias("avg_vibration"))
+    order = Window.partitionBy("machine_id").orderBy("window_start")
+    reached = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = windows.withColumn("apart", F.when(F.col("window_start") <= reached, 0).otherwise(1))
+    return starts.withColumn("incident", F.sum("apart").over(order)).groupBy("machine_id", "incident").agg(
+        F.min("window_start").alias("started"), F.max("window_end").alias("ended"), F.count("*").alias("windows"), level,
+        F.max("avg_temp").alias("peak_temp"), F.max("avg_vibration").alias("peak_vibration")).drop("incident")
+
+
+def lost_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Runs of offsets that are missing from where the consumer reads on, up to each partition's newest message.
+
+    ``commits`` holds ``partition``, ``next_offset`` and ``committed_at``; the
+    latest commit counts. Offsets are put in order within segments, and the
+    segments' ends among themselves, so that a busy partition is no single task.
+    """
+    offsets = messages.where("offset is not null").select("partition", "offset").distinct()
+    latest = commits.where("next_offset is not null").groupBy("partition").agg(F.max_by("next_offset", "committed_at").alias("next"))
+    starts = offsets.groupBy("partition").agg(F.min("offset").alias("least")).join(latest, "partition", "left").select(
+        "partition", F.coalesce("next", "least").alias("next"))
+    known = (offsets.join(starts, "partition").where("offset >= next").select("partition", "offset")
+             .unionAll(starts.select("partition", F.col("next") - 1))
+             .withColumn("segment", F.floor(F.col("offset") / SEGMENT_ROWS)))
+    within = known.withColumn("last", F.lag("offset").over(Window.partitionBy("partition", "segment").orderBy("offset")))
+    ends = known.groupBy("partition", "segment").agg(F.min("offset").alias("offset"), F.max("offset").alias("end"))
+    between = ends.withColumn("last", F.lag("end").over(Window.partitionBy("partition").orderBy("segment")))
+    steps = within.select("partition", "last", "offset").unionAll(between.select("partition", "last", "offset"))
+    return steps.where("offset > last + 1").select(
+        "partition", (F.col("last") + 1).alias("first_offset"), (F.col("offset") - 1).alias("last_offset"),
+        (F.col("offset") - F.col("last") - 1).alias("lost"))
+
+
 # ---------------------------------------------------------------- running streams
 
 def _versioned_sink(path: str):
