@@ -177,9 +177,9 @@ def orders_by_customer(orders: DataFrame, merged_customers: DataFrame,
                        latest_products: DataFrame) -> DataFrame:
     """Denormalised order history per customer, newest first.
 
-    A global sort by (customer, date desc, order desc) range-partitions on the
-    customer, so each output file holds whole customers' histories in read
-    order, the layout of a wide-column table keyed by customer.
+    Rows are dealt by ranges of the customer id alone and sorted within them:
+    the result is in order as a whole, and written as it is, each customer's
+    history lies in one file, as in a wide-column table keyed by customer.
     """
     o = first_delivery(orders, "order_id").select(
         "order_id", "customer_id", "product_id", "quantity", "total_price", "order_date")
@@ -192,18 +192,20 @@ def orders_by_customer(orders: DataFrame, merged_customers: DataFrame,
     return j.select("customer_id", "order_date", "order_id", "product_id", "product_name",
                     "product_category", "quantity", "unit_price", "total_price", "customer_name",
                     "customer_state") \
-        .orderBy("customer_id", F.col("order_date").desc(), F.col("order_id").desc())
+        .repartitionByRange("customer_id") \
+        .sortWithinPartitions("customer_id", F.col("order_date").desc(), F.col("order_id").desc())
 
 
 def orders_by_product(orders: DataFrame, merged_customers: DataFrame) -> DataFrame:
-    """Order history per product with the buyer's name, newest first, range-partitioned by product."""
+    """Order history per product with the buyer's name, newest first, dealt by ranges of the product id."""
     o = first_delivery(orders, "order_id").select(
         "order_id", "customer_id", "product_id", "quantity", "total_price", "order_date")
     c = merged_customers.select(
         "customer_id", F.concat_ws(" ", "first_name", "last_name").alias("customer_name"))
     return o.join(c, "customer_id").select(
         "product_id", "order_date", "order_id", "customer_id", "customer_name", "quantity",
-        "total_price").orderBy("product_id", F.col("order_date").desc(), F.col("order_id").desc())
+        "total_price").repartitionByRange("product_id") \
+        .sortWithinPartitions("product_id", F.col("order_date").desc(), F.col("order_id").desc())
 
 
 def shard_id_collisions(customers: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators import plant as op
 from tessera.plans import plant
-from tessera.session import checkpointed, new_run_dir, run_concurrently
+from tessera.session import checkpointed, new_run_dir, run_concurrently, table_path
 from tessera.sources import (
     current_version,
+    path_exists,
     publish_version,
     read_curated,
     read_table,
@@ -114,23 +115,23 @@ def landing_gate(spark: SparkSession, landing: str) -> DataFrame:
     """Whether each landing dataset exists, and whether those that must hold files do.
 
     One metadata scan of the landing folder (file paths and sizes, never
-    contents), left-joined from the expected list so a missing dataset
-    still gets a row.
+    contents). A dataset's folder may exist without files; production,
+    inventory and quality aren't ready then.
     """
     expected = spark.createDataFrame(
-        [("production", "production_runs", True), ("inventory", "stock_snapshots", True),
-         ("sensors", "sensor_readings", False), ("quality", "inspections", True),
-         ("supplier", "supplier_reports", False)], "dataset string, table string, needs_files boolean")
+        [(dataset, table, needs_files, path_exists(spark, table_path(landing, table))) for dataset, table, needs_files in
+         [("production", "production_runs", True), ("inventory", "stock_snapshots", True),
+          ("sensors", "sensor_readings", False), ("quality", "inspections", True),
+          ("supplier", "supplier_reports", False)]], "dataset string, table string, needs_files boolean, exists boolean")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "*.parquet").load(landing).select("path", "length")
     table = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
     per = files.groupBy(table.alias("table")).agg(F.count(F.lit(1)).alias("file_count"),
                                                   F.sum("length").alias("total_bytes"))
-    j = expected.join(per, "table", "left")
     n = F.coalesce(F.col("file_count"), F.lit(0)).cast("long")
-    return j.select("dataset", "table", (n > 0).alias("exists"), n.alias("file_count"),
-                    F.coalesce(F.col("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
-                    ((n > 0) & (~F.col("needs_files") | (n >= 1))).alias("ready"))
+    return expected.join(per, "table", "left").select(
+        "dataset", "table", "exists", n.alias("file_count"), F.coalesce(F.col("total_bytes"), F.lit(0)).cast("long").alias("total_bytes"),
+        (F.col("exists") & (~F.col("needs_files") | (n >= 1))).alias("ready"))
 
 
 LAKE_REFRESH_SQL = "\nUNION ALL\n".join(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tessera.operators import shop as op
 from tessera.session import new_run_dir, run_concurrently, shared_dir
 from tessera.sources import read_table, scan_parquet
+from tessera.streaming import sales
+from tessera.streaming.telemetry import stream_table
 
 
 def _src(spark, root):
@@ -109,6 +111,14 @@ def orders_by_product(spark: SparkSession, root: str) -> DataFrame:
     return op.orders_by_product(o, op.merge_shards(c))
 
 
+def live_sales_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sales per order day and product category, kept current while orders arrive."""
+    out = out_dir or new_run_dir(spark, "live_sales")
+    orders = stream_table(spark, root, "shop_orders", read_table(spark, root, "shop_orders").schema)
+    sales.start_sales(orders, out, availableNow=True).awaitTermination()
+    return sales.current_sales(spark.read.schema(sales.DAY_TOTALS).parquet(f"{out}/totals"), read_table(spark, root, "shop_products"))
+
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the source schema's constraints."""
     c, p, o, s = _src(spark, root)
@@ -473,3 +483,10 @@ SELECT grouping(quarter) = 0 AS by_quarter, grouping(category) = 0 AS by_categor
        sum(quantity)::BIGINT AS units, sum(total_price)::DECIMAL(20, 2) AS revenue
 FROM s GROUP BY CUBE (quarter, category, state)
 """
+
+LIVE_SALES_STREAM_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders ORDER BY order_id, extract_batch),
+p AS (SELECT DISTINCT ON (product_id) product_id, category FROM shop_products ORDER BY product_id, extract_batch DESC, shard = 'ne' DESC)
+SELECT order_date, category, count(*) AS orders, sum(quantity)::BIGINT AS units, sum(total_price)::DECIMAL(20,2) AS revenue
+FROM o LEFT JOIN p USING (product_id) GROUP BY order_date, category
+"""

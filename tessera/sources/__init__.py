@@ -2,6 +2,7 @@
 
 from tessera.sources.io import (
     current_version,
+    path_exists,
     publish_version,
     read_curated,
     read_table,

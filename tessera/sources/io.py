@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark can reach."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a zone table; Hive-style partition folders come back as columns."""
     return spark.read.option("basePath", path).parquet(path)
@@ -163,15 +169,18 @@ ORDER_COLUMNS = ("order_id", "customer_id", "product_id", "quantity", "total_pri
 
 
 def scan_wide_orders(spark: SparkSession, fmt: str, options: dict | None = None,
-                     path: str | None = None, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+                     path: str | None = None, columns: Sequence[str] = ORDER_COLUMNS,
+                     latest_by: Sequence[str] = ()) -> DataFrame:
     """Orders from a wide-column store (any Spark source format): six columns, one row per order.
 
     A store that repeats an order across its denormalised tables returns it
-    several times; repeats of an order id are copies, so any one of them is
-    kept (a shuffle on ``order_id`` with map-side dedup).
+    several times. The row with the greatest ``latest_by`` values is kept;
+    among equals the one with the greatest other values, so a known price wins
+    over a missing one.
     """
     reader = spark.read.format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.load(path) if path else reader.load()
-    return df.select(*columns).dropDuplicates(["order_id"])
+    kept = df.groupBy("order_id").agg(F.max(F.struct(F.struct(F.lit(0), *latest_by).alias("rank"), F.struct(*columns).alias("row"))).alias("kept"))
+    return kept.select("kept.row.*")

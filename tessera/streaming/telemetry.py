@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import lenient_timestamp, round_half_up
 from tessera.operators.plant import PSI_PER_BAR
 from tessera.sources.schemas import SENSOR_READINGS, TELEMETRY_MESSAGE
+from tessera.streaming.tables import append_new
 
 WINDOW = "1 minute"
 SLIDE = "30 seconds"
@@ -239,77 +240,129 @@ def lost_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- running streams
 
-def _versioned_sink(path: str):
-    """foreachBatch writer: append each micro-batch's updated rows tagged with its batch id.
+FEED_END = "(end of feed)"
+EVENTS = ("machine_id string, factory_id string, event_time timestamp, temperature_c double, vibration_mm_s double, "
+          "pressure_bar double, power_consumption_kw double, status string")
+SLIDING_AVERAGES = ("window_start timestamp, window_end timestamp, machine_id string, factory_id string, avg_temp double, "
+                    "avg_vibration double, avg_power double, avg_pressure double, event_count long")
+ALERTS = ("window_start timestamp, window_end timestamp, machine_id string, factory_id string, avg_temp double, "
+          "avg_vibration double, avg_power double, avg_pressure double, temp_threshold double, vib_threshold double, "
+          "alert_level string")
 
-    A replayed batch appends identical rows again; readers take the newest
-    version per key, so replays never change the result.
+
+def feed_events(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Valid readings as a stream, together with the marks that ``run_to_end`` leaves under ``out``."""
+    spark.createDataFrame([], EVENTS).write.mode("ignore").parquet(f"{out}/ends")
+    readings = valid_telemetry(stream_table(spark, root, "sensor_readings", max_files=max_files))
+    return readings.unionByName(spark.readStream.schema(EVENTS).parquet(f"{out}/ends"))
+
+
+def append_stream(rows: DataFrame, out: str, trigger: dict | None = None):
+    """Start a job that appends ``rows`` to the Parquet table ``out``/table.
+
+    A window is appended once, when the watermark has passed its end. After a
+    restart the job goes on from its checkpoint: Spark's file sink neither
+    loses nor repeats rows.
+    """
+    return (rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
+            .option("checkpointLocation", f"{out}/_checkpoint").trigger(**(trigger or {"processingTime": TRIGGER})).start())
+
+
+def start_averages(spark: SparkSession, root: str, out: str, max_files: int | None = None, **trigger):
+    """Start the job that appends final sliding averages, every 30 seconds unless told otherwise."""
+    return append_stream(sliding_averages(feed_events(spark, root, out, max_files)), out, trigger)
+
+
+def start_alerts(spark: SparkSession, root: str, out: str, limits: DataFrame, max_files: int | None = None, **trigger):
+    """Start the job that appends final alerts, every 30 seconds unless told otherwise."""
+    windows = sliding_averages(feed_events(spark, root, out, max_files))
+    return append_stream(classify_alerts(windows, limits), out, trigger)
+
+
+def run_to_end(spark: SparkSession, root: str, out: str, start) -> None:
+    """Run a job on all readings there are, then close the windows that are still open.
+
+    The last windows of a feed would stay open until later readings come. A
+    mark, timed so that the watermark passes the newest reading's windows,
+    takes their place. ``start`` starts the job with the trigger it is given.
+    """
+    start(availableNow=True).awaitTermination()
+    newest = valid_telemetry(spark.read.schema(SENSOR_READINGS).parquet(f"{root.rstrip('/')}/sensor_readings.parquet")).agg(
+        F.coalesce(F.max("event_time"), F.timestamp_seconds(F.lit(0))).alias("newest"))
+    mark = newest.select(F.lit(FEED_END).alias("machine_id"), F.lit("").alias("factory_id"),
+                         F.expr(f"newest + interval {WATERMARK} + interval {WINDOW}").alias("event_time"),
+                         *[F.lit(None).cast("double").alias(c) for c in
+                           ("temperature_c", "vibration_mm_s", "pressure_bar", "power_consumption_kw")],
+                         F.lit("").alias("status"))
+    mark.write.mode("append").parquet(f"{out}/ends")
+    start(availableNow=True).awaitTermination()
+
+
+def start_provisional_alerts(spark: SparkSession, root: str, out: str, limits: DataFrame,
+                             max_files: int | None = None, **trigger):
+    """Start the job that appends, every 30 seconds unless told otherwise, the alerts of all windows that changed.
+
+    An alert that clears later isn't taken back. ``batch_id`` counts the
+    steps; a step repeated after a crash may have appended its rows twice.
     """
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("append").parquet(path)
-    return write
-
-
-def batch_watermarks(spark: SparkSession, query) -> DataFrame:
-    """(batch_id, watermark) of each micro-batch the query ran, from its progress reports."""
-    rows = []
-    for p in query.recentProgress:
-        wm = (p.get("eventTime") or {}).get("watermark")
-        rows.append((int(p["batchId"]), wm))
-    df = spark.createDataFrame(rows, "batch_id long, wm string")
-    return df.select("batch_id", F.to_timestamp("wm", "yyyy-MM-dd'T'HH:mm:ss.SSSX").alias("watermark"))
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str],
-                    watermarks: DataFrame | None = None) -> DataFrame:
-    """Newest version of each key written by a versioned sink.
-
-    With ``watermarks``, a version of a window written while its end was
-    already behind that batch's watermark is ignored: Spark may re-create a
-    closed window from a late event, and that re-creation is not its final
-    value.
+    events = valid_telemetry(stream_table(spark, root, "sensor_readings", max_files=max_files))
+
+    def append(alerts: DataFrame, batch_id: int) -> None:
+        alerts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/table")
+
+    return (classify_alerts(sliding_averages(events), limits).writeStream.outputMode("update").foreachBatch(append)
+            .option("checkpointLocation", f"{out}/_checkpoint").trigger(**(trigger or {"processingTime": TRIGGER})).start())
+
+
+# ---------------------------------------------------------------- message log
+
+def read_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their reading's fields and the ``reason`` to reject them, if any.
+
+    ``malformed`` texts aren't one complete JSON object: it must be valid
+    both as the only element of a list and as the value of a field, which
+    rules out anything before or after it. ``invalid`` ones break the
+    stream's validity rule.
     """
-    df = spark.read.parquet(path)
-    if watermarks is not None and "window_end" in df.columns:
-        df = df.join(F.broadcast(watermarks), "batch_id", "left").where(
-            F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))).drop("watermark")
-    cols = [c for c in df.columns if c != "batch_id"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), "batch_id").alias("_r"))
-    return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def run_bounded(query_builder, checkpoint: str):
-    """Run a streaming write until the currently available input is processed."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
-
-
-def start_alert_stream(spark: SparkSession, root: str, limits: DataFrame, sink: str,
-                       checkpoint: str, trigger: str = TRIGGER):
-    """Production job: final alerts (closed windows only) appended to a Parquet table.
-
-    Append mode emits a window once the 2-minute watermark passes its end;
-    the checkpoint makes a restart resume from the last committed offsets
-    with exactly-once file output.
+    text = F.col("value").cast("string")
+    whole = (F.json_object_keys(text).isNotNull() & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull())
+    fields = F.when(whole, F.from_json(text, TELEMETRY_MESSAGE))
+    rows = messages.select("partition", "offset", text.alias("value"), whole.alias("whole"), fields.alias("d"))
+    valid = F.col("machine_id").isNotNull() & (F.col("temperature_c") > 0) & (F.col("vibration_mm_s") >= 0)
+    reason = F.when(F.coalesce("whole", F.lit(False)), F.when(F.coalesce(valid, F.lit(False)), None).otherwise("invalid"))
+    return rows.select("partition", "offset", "value", "whole", "d.*").select(
+        "partition", "offset", lenient_timestamp("timestamp").alias("event_time"), "machine_id", "factory_id", "temperature_c",
+        "vibration_mm_s", "power_consumption_kw", "oil_pressure_psi", "status",
+        F.when(F.coalesce("whole", F.lit(False)), reason).otherwise("malformed").alias("reason"), "value")
+
+
+INGESTED = ("partition int, offset long, event_time timestamp, machine_id string, factory_id string, temperature_c double, "
+            "vibration_mm_s double, power_consumption_kw double, oil_pressure_psi double, status string")
+
+
+def start_log_ingest(messages: DataFrame, out: str, **trigger):
+    """Start the job that appends usable readings to ``out``/readings and all other messages to ``out``/rejected.
+
+    ``messages`` is a stream with ``partition``, ``offset`` and ``value``, as
+    Spark's Kafka source gives them. Messages that are in the tables already,
+    from an earlier delivery or an interrupted step, are left out.
     """
-    events = valid_telemetry(stream_table(spark, root, "sensor_readings"))
-    alerts = classify_alerts(sliding_averages(events), limits)
-    return alerts.writeStream.outputMode("append").format("parquet").option("path", sink) \
-        .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
-
-
-def start_provisional_alerts(spark: SparkSession, root: str, limits: DataFrame, sink: str,
-                             checkpoint: str, trigger: str = TRIGGER):
-    """Provisional alerts: every 30 s the windows that changed are re-classified and their alerts
-    appended; an alert that later clears is not retracted."""
-    events = valid_telemetry(stream_table(spark, root, "sensor_readings"))
-    alerts = classify_alerts(sliding_averages(events), limits)
-    return alerts.writeStream.outputMode("update").foreachBatch(_versioned_sink(sink)) \
-        .option("checkpointLocation", checkpoint).trigger(processingTime=trigger).start()
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = read_messages(batch.dropDuplicates(["partition", "offset"])).persist()
+        append_new(rows.where("reason is null").drop("reason", "value"), f"{out}/readings", ["partition", "offset"])
+        append_new(rows.where("reason is not null"), f"{out}/rejected", ["partition", "offset"])
+        rows.unpersist()
+
+    return (messages.writeStream.foreachBatch(append).option("checkpointLocation", f"{out}/_checkpoint")
+            .trigger(**(trigger or {"processingTime": TRIGGER})).start())
+
+
+def kafka_messages(spark: SparkSession, servers: str, topic: str, max_offsets: int = 10_000_000) -> DataFrame:
+    """A topic as a stream of messages, from its earliest offset on (needs Spark's Kafka package)."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+            .option("startingOffsets", "earliest").option("maxOffsetsPerTrigger", str(max_offsets)).load())
 
 
 # ---------------------------------------------------------------- consumer health

@@ -27,8 +27,11 @@ def test_landing_gate_reports_every_dataset(spark, sf001):
 def test_landing_gate_flags_a_missing_dataset(spark, tmp_path, sf001):
     df = spark.read.parquet(f"{sf001}/production_runs.parquet")
     df.limit(5).write.parquet(str(tmp_path / "landing" / "production_runs.parquet"))
+    for empty in ("sensor_readings", "inspections"):
+        (tmp_path / "landing" / f"{empty}.parquet").mkdir()
     rows = {r["dataset"]: r for r in lake.landing_gate(spark, str(tmp_path / "landing")).collect()}
     assert rows["production"]["ready"] and not rows["inventory"]["exists"]
+    assert rows["sensors"]["ready"] and rows["quality"]["exists"] and not rows["quality"]["ready"]
 
 
 def test_a_folder_of_many_input_partitions_is_split(spark, tmp_path):

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import shop
 from tests.oracle import assert_same
 
 CASES = [
+    ("live_sales_stream", shop.LIVE_SALES_STREAM_SQL),
     ("merge_shards", shop.MERGE_SHARDS_SQL),
     ("employee_departments", shop.EMPLOYEE_DEPARTMENTS_SQL),
     ("date_dimension", shop.DATE_DIMENSION_SQL),
@@ -51,3 +53,30 @@ def test_wide_orders_keep_one_row_per_order(spark, odd):
     assert df.columns == ["order_id", "customer_id", "product_id", "quantity", "total_price", "order_date"]
     raw = spark.read.parquet(os.path.join(odd, "shop_orders.parquet"))
     assert df.count() == raw.select("order_id").distinct().count()
+
+
+def test_live_totals_do_not_depend_on_portions(spark, odd, tmp_path):
+    from tessera.streaming import sales
+    from tests.oracle import assert_same
+    orders = spark.read.parquet(f"{odd}/shop_orders.parquet")
+    for batch in sorted(r[0] for r in orders.select("extract_batch").distinct().collect()):
+        orders.where(F.col("extract_batch") == batch).coalesce(1).write.mode("append").parquet(str(tmp_path / "orders"))
+        stream = spark.readStream.schema(orders.schema).parquet(str(tmp_path / "orders"))
+        sales.start_sales(stream, str(tmp_path / "out"), availableNow=True).awaitTermination()
+    totals = spark.read.parquet(str(tmp_path / "out" / "totals"))
+    assert_same(sales.current_sales(totals, spark.read.parquet(f"{odd}/shop_products.parquet")), odd, shop.LIVE_SALES_STREAM_SQL)
+
+
+def test_histories_lie_whole_in_one_file(spark, sf001, tmp_path):
+    for name, key in (("orders_by_customer", "customer_id"), ("orders_by_product", "product_id")):
+        getattr(shop, name)(spark, sf001).write.parquet(str(tmp_path / name))
+        files = spark.read.parquet(str(tmp_path / name)).select(key, F.input_file_name().alias("file")).distinct()
+        assert files.count() == files.select(key).distinct().count()
+
+
+def test_repeated_wide_orders_keep_the_latest_delivery(spark, tmp_path):
+    from tessera.sources import scan_wide_orders
+    spark.createDataFrame([(1, 5.0, 1), (1, 7.0, 2), (1, None, 2), (1, 9.0, 1)], "order_id long, total_price double, batch int") \
+        .write.parquet(str(tmp_path / "wide"))
+    rows = scan_wide_orders(spark, "parquet", path=str(tmp_path / "wide"), columns=("order_id", "total_price"), latest_by=["batch"])
+    assert [tuple(r) for r in rows.collect()] == [(1, 7.0)]

@@ -1,4 +1,5 @@
 import datetime as dt
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ CASES = [
     ("telemetry_alerts_stream", telemetry.TELEMETRY_ALERTS_STREAM_SQL),
     ("late_telemetry", telemetry.LATE_TELEMETRY_SQL),
     ("stalled_feeds", telemetry.STALLED_FEEDS_SQL),
+    ("consumer_lag", telemetry.CONSUMER_LAG_SQL),
+    ("telemetry_log_ingest", telemetry.TELEMETRY_LOG_INGEST_SQL),
 ]
 
 
@@ -36,11 +39,12 @@ def _t(m, s):
 
 def test_window_edges_and_watermark(spark, tmp_path):
     """An event on a window start belongs to it, one on its end to the next; an event behind
-    the watermark of an earlier micro-batch is ignored."""
+    the watermark of the micro-batch before last is ignored."""
     batches = [
         [("M1", "F1", "2026-01-01 00:00:30", 50.0, 1.0, 1.0, 10.0, "running"),
          ("M1", "F1", "2026-01-01 00:01:00", 70.0, 3.0, 1.0, 10.0, "running")],
         [("M1", "F1", "2026-01-01 00:10:00", 60.0, 2.0, 1.0, 10.0, "running")],
+        [("M1", "F1", "2026-01-01 00:20:00", 60.0, 2.0, 1.0, 10.0, "running")],
         [("M1", "F1", "2026-01-01 00:00:40", 90.0, 9.0, 1.0, 10.0, "running")],
     ]
     src = tmp_path / "src"
@@ -48,12 +52,8 @@ def test_window_edges_and_watermark(spark, tmp_path):
         spark.createDataFrame(rows, tm.SENSOR_READINGS).coalesce(1).write.mode("append") \
             .parquet(str(src / "sensor_readings.parquet"))
     out = str(tmp_path / "out")
-    events = tm.valid_telemetry(tm.stream_table(spark, str(src), "sensor_readings", max_files=1))
-    q = tm.sliding_averages(events).writeStream.outputMode("update") \
-        .foreachBatch(tm._versioned_sink(f"{out}/w"))
-    run = tm.run_bounded(q, f"{out}/ck")
-    final = tm.latest_versions(spark, f"{out}/w", ["window_start", "machine_id", "factory_id"],
-                               tm.batch_watermarks(spark, run))
+    tm.run_to_end(spark, str(src), out, partial(tm.start_averages, spark, str(src), out, 1))
+    final = spark.read.parquet(f"{out}/table")
     got = {r["window_start"]: (r["event_count"], r["avg_temp"]) for r in final.collect()}
     assert got[_t(0, 0)] == (1, 50.0)  # [00:00, 01:00) holds 00:00:30 only
     assert got[_t(0, 30)] == (2, 60.0)  # [00:30, 01:30) holds both early events
@@ -78,3 +78,49 @@ def test_consumer_lag_per_partition(spark):
     done = tm.processed_offsets(spark, {"t": {"0": 5, "1": 8}})
     got = {r.partition: (r.newest_offset, r.processed_offset, r.lag) for r in tm.consumer_lag(msgs, done).collect()}
     assert got == {0: (9, 4, 5), 1: (7, 7, 0), 2: (2, -1, 3)}
+
+
+def readings(spark, folder, rows):
+    """Append made-up readings of one machine, (time, temperature), to a feed as one more file."""
+    rows = [("M1", "F1", time, temperature, 1.0, 1.0, 10.0, "running") for time, temperature in rows]
+    spark.createDataFrame(rows, tm.SENSOR_READINGS).coalesce(1).write.mode("append").parquet(f"{folder}/sensor_readings.parquet")
+
+
+def test_alerts_go_on_after_a_restart(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    limits = spark.createDataFrame([("M1", 60.0, 5.0)], "machine_id string, temp_threshold double, vib_threshold double")
+    readings(spark, feed, [("2026-01-01 00:00:10", 70.0)])
+    job = tm.start_alerts(spark, feed, out, limits, processingTime="1 second")
+    job.processAllAvailable()
+    job.stop()
+    readings(spark, feed, [("2026-01-01 00:00:20", 80.0), ("2026-01-01 01:00:00", 50.0)])
+    for _ in range(2):  # the second run finds nothing new
+        tm.run_to_end(spark, feed, out, partial(tm.start_alerts, spark, feed, out, limits))
+        rows = spark.read.parquet(f"{out}/table").collect()
+        assert sorted((r["window_start"], r["avg_temp"]) for r in rows) == [
+            (dt.datetime(2025, 12, 31, 23, 59, 30), 75.0), (_t(0, 0), 75.0)]
+
+
+def test_provisional_alerts_are_emitted_again(spark, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    limits = spark.createDataFrame([("M1", 60.0, 5.0)], "machine_id string, temp_threshold double, vib_threshold double")
+    for time, temperature in (("00:00:40", 70.0), ("00:00:45", 80.0), ("00:00:50", 0.5)):
+        readings(spark, feed, [(f"2026-01-01 {time}", temperature)])
+    tm.start_provisional_alerts(spark, feed, out, limits, 1, availableNow=True).awaitTermination()
+    rows = spark.read.parquet(f"{out}/table").where(F.col("window_start") == _t(0, 0)).collect()
+    assert sorted((r["batch_id"], r["avg_temp"]) for r in rows) == [(0, 70.0), (1, 75.0)]  # it clears in the third step
+
+
+def test_messages_are_taken_in_once(spark, tmp_path):
+    # Made-up messages, some of them broken on purpose.
+    good = '{"machine_id": "M1", "temperature_c": 50.0, "vibration_mm_s": 1.0}'
+    texts = [good, good, good[:-1], good + " x", f"[{good}]", good + good, "{}", '{"MACHINE_ID": "M1"}', "", None, good + "] x", good + "}"]
+    log = str(tmp_path / "log")
+    for repeat in range(2):
+        spark.createDataFrame([(0, i, text) for i, text in enumerate(texts)], "partition int, offset long, value string") \
+            .write.mode("append").parquet(log)
+        stream = spark.readStream.schema("partition int, offset long, value string").parquet(log)
+        tm.start_log_ingest(stream, str(tmp_path / "out"), availableNow=True).awaitTermination()
+        assert sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out" / "readings")).collect()) == [0, 1]
+        reasons = {r["offset"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()}
+        assert reasons == {i: "invalid" if i in (6, 7) else "malformed" for i in range(2, len(texts))}
