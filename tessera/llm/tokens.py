@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,9 @@ from tokenizers import Tokenizer
 #: A blank between white space on both sides belongs to a longer run, which must stay whole.
 _INNER_BLANK = re.compile(r"\s \s")
 _LATIN = "".join(char for char in map(chr, range(0x100)) if char.isalpha())
+#: Texts of Latin letters and ASCII signs but the apostrophe, whose suffixes are words of their own.
+_SIMPLE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ\n -&(-~]*")
+_RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ \n]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +59,8 @@ class WordIds(dict):
         """Ids of one word. Letters are a unit of their own, so a mark after them is looked up apart."""
         letters = word[1:] if self.blanks and word[:1] == " " else word
         if letters.isalpha() and max(letters) <= _LATIN[-1]:  # each such letter is changed by itself
-            return np.array([token.id for token in self.model.tokenize(word.translate(self.units))], "<u4").tobytes()
+            tokens = self.model.tokenize(word.translate(self.units))
+            return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if letters[-1:] in (",", ".") and letters[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]
         return self.encoded(word)
@@ -66,7 +71,9 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, without special tokens added."""
         if not self.blanks:
-            return b"".join(map(self.__getitem__, text.split(" ")))
+            # Runs of letters and of other signs are encoded apart anyway, in lower case; markers like <|endoftext|> aren't.
+            simple = _SIMPLE.fullmatch(text) and "<|" not in text
+            return b"".join(map(self.__getitem__, _RUNS.findall(text.lower()) if simple else text.split(" ")))
         if _INNER_BLANK.search(text):
             return self.encoded(text)
         first, *rest = text.split(" ")

@@ -99,6 +99,15 @@ def test_token_files_round_trip(spark, documents, texts):
         start += len(ids)
 
 
+def test_words_give_the_ids_of_whole_texts():
+    """Made-up mixes of letters, marks, apostrophes and special strings against the library."""
+    ids, mix = word_ids(vocabulary_file("word_bpe_49k.json")), random.Random(5)
+    parts = ["a", "B", "É", "ß", "×", "ª", "7", "42", ".", ",", "'", "'s", "<|", "<|endoftext|>", " ", "  ", "\n", "\t", "\u0301", "\u0338",
+             "=", "<", "Hello", "&&", "_", "œ", "中", "\xa0"]
+    for text in ("".join(mix.choices(parts, k=mix.randint(0, 14))) for _ in range(5000)):
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_grammar_is_lossless():
     ids = np.random.default_rng(1).zipf(1.3, 50_000).clip(max=40).astype(np.uint32)
     symbols, rules = token_files.compress(ids)
