@@ -162,12 +162,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 size[symbols >= FIRST_RULE] = lengths[symbols[symbols >= FIRST_RULE] - FIRST_RULE]
                 ends = np.cumsum(size)[np.cumsum(row["doc_symbols"]) - 1]
                 starts = np.concatenate([[0], ends[:-1]])
-                n = len(ends)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * n, pa.int32()), pa.array([row["block"]] * n, pa.int32()),
-                     pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.array(starts),
+                    [pa.array(row["doc_ids"], batch.schema.field("doc_ids").type.value_type), pa.array(starts + row["offset"]),
                      pa.array(ends - starts), pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)])],
-                    names=["part", "block", "doc_id", "start", "n_tokens", "ids"])
+                    names=["doc_id", "start", "n_tokens", "ids"])
 
     sizes = files.select("part", "block", "n_ids")
     in_part = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -176,9 +174,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     offsets = (sizes.withColumn("in_part", F.coalesce(F.sum("n_ids").over(in_part), F.lit(0))).join(before, "part")
                .select("part", "block", (F.col("in_part") + F.col("before")).alias("offset")))
-    return (files.mapInArrow(documents, f"part int, block int, doc_id {kind}, start long, n_tokens long, ids binary")
-            .join(offsets, ["part", "block"])
-            .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids"))
+    # Blocks meet their offsets while they are still compressed.
+    return files.join(offsets, ["part", "block"]).mapInArrow(
+        documents, f"doc_id {kind}, start long, n_tokens long, ids binary")
 
 
 def checksum(ids: DataFrame) -> DataFrame:
