@@ -98,13 +98,13 @@ def _links_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
         sizes = np.diff(starts, append=len(keys))
         many = np.repeat(sizes > CROWDED, sizes)
+        crowded = keys[-1] if many[-1] else None
+        held = len(keys) if many[-1] else starts[-1]  # the last key may go on in the next batch; a crowded one holds nothing back
         if many.any():
             yield rows(prints[many], None)
-            crowded = keys[-1] if many[-1] else None
-            keys, prints = keys[~many], prints[~many]
-        last = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # the last key may go on in the next batch
-        yield rows(*link_within(keys[:last], prints[:last]))
-        keys, prints = keys[last:], prints[last:]
+        few = np.flatnonzero(~many[:held])
+        yield rows(*link_within(keys[few], prints[few]))
+        keys, prints = keys[held:], prints[held:]
     yield rows(*link_within(keys, prints))
 
 

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from sentencepiece import SentencePieceProcessor
@@ -157,6 +158,18 @@ def test_crowded_keys_link_the_same(spark, monkeypatch):
     assert found[0] == found[1] and found[0]
 
 
+def test_a_crowded_key_goes_out_whole_over_several_batches(monkeypatch):
+    monkeypatch.setattr(near_copies, "CROWDED", 5)
+    keys = np.array([1, 1, *[2] * 17, 3, 3], np.int32)
+    prints = np.array([0, 1, *(0b11111 << 3 * i for i in range(17)), 7 << 40, 15 << 40], np.int64)
+    for size in (9, 10, 21):
+        batches = [pa.RecordBatch.from_arrays([pa.array(keys[at:at + size]), pa.array(prints[at:at + size])], names=["key", "print"])
+                   for at in range(0, len(keys), size)]
+        found = [(row["a"], row["b"]) for batch in near_copies._links_by_key(iter(batches)) for row in batch.to_pylist()]
+        assert sorted(a for a, b in found if b is None) == sorted(prints[2:19].tolist())
+        assert {frozenset(pair) for pair in found if pair[1] is not None} == {frozenset({0, 1}), frozenset({7 << 40, 15 << 40})}
+
+
 def test_merge_of_sorted_runs():
     rng = random.Random(3)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(1, 12))) for _ in range(rng.randint(0, 40))) for _ in range(7)]
