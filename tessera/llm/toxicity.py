@@ -31,9 +31,9 @@ IDENTITY_TERMS = (
     ("old", "young"), ("blind", "deaf", "disabled"),
 )
 TRAINING_DOCUMENTS = 20_000
-VOCABULARY = 400
-MIN_SHARE = 0.005
-"""Words of fewer of the labelled documents say more about single texts than about insults."""
+VOCABULARY = 1_000
+MIN_DOCUMENTS = 5
+"""Words of fewer labelled documents say more about single texts than about insults. A share would drop insults of rarer languages."""
 RIDGE = 0.3
 SWAP_PENALTY = 10.0
 NEWTON_STEPS = 12
@@ -85,7 +85,7 @@ def telling_words(texts: DataFrame) -> list[bytes]:
     seen = F.col("clean") + F.col("toxic")
     error = F.sqrt(seen / n * (1 - seen / n) * (1 / toxic + 1 / (n - toxic)))
     return [bytes(row["word"]) for row in
-            counts.where((seen >= max(5, MIN_SHARE * n)) & (seen < n) & (F.octet_length("word") > 0))
+            counts.where((seen >= MIN_DOCUMENTS) & (seen < n) & (F.octet_length("word") > 0))
             .orderBy(F.desc(F.abs(F.col("toxic") / toxic - F.col("clean") / (n - toxic)) / error), "word")
             .limit(VOCABULARY).collect()]
 

@@ -236,3 +236,8 @@ def test_toxicity_ignores_neutral_mentions(spark, nothing):
     assert model.score(b"such an idiot") > 0.5 > model.score(b"a muslim by the river")
     assert abs(model.weights[b"muslim"] - model.weights[b"christian"]) < 0.2
     assert toxicity.train(nothing, spark.createDataFrame([], "doc_id long, toxic int")).score(b"") < 0.5
+
+
+def test_rare_insults_are_telling(spark):
+    rows = [(f"the river {'idiot' if i % 4 == 0 else 'walk'}{' dummkopf' if i % 400 == 0 else ''}", int(i % 4 == 0)) for i in range(3000)]
+    assert b"dummkopf" in toxicity.telling_words(spark.createDataFrame(rows, "text string, toxic int"))
