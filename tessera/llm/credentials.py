@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import as_bytes, plain_words, read_table, stored
 
 TRAINING_FINDINGS = 10_000
-"""Of each label, so many findings at most are used for the training."""
+"""Of each label, so many different feature sets at most are used for the training."""
 DICTIONARY_WORDS = 2_000
 TREES, DEPTH, SEED = 20, 6, 7
 MASK = "[credential]"
@@ -96,20 +96,35 @@ def candidates(text: Column, dictionary: frozenset[str]) -> Column:
     return find(text)
 
 
+def training_sample(labelled: DataFrame) -> DataFrame | None:
+    """Different ``features`` of each ``label`` with their ``weight``, or None if a label has none.
+
+    Frequent findings weigh more, by the root of their number, and both labels
+    weigh the same: so the forest learns alike from few and from many documents.
+    """
+    known = (labelled.where("label is not null").groupBy("features", F.col("label").cast("double").alias("label"))
+             .agg(F.sqrt(F.count("*")).alias("weight")))
+    sample = None
+    for label in (0, 1):
+        part = stored(known.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(TRAINING_FINDINGS), "training-findings")
+        total = part.agg(F.sum("weight")).first()[0]
+        if total is None:
+            return None
+        part = part.withColumn("weight", F.col("weight") * TRAINING_FINDINGS / total)
+        sample = part if sample is None else sample.unionAll(part)
+    return sample
+
+
 def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
     """``findings`` with ``probability``, from a forest trained on ``labelled`` (``features``, ``label``).
 
     Without labelled findings of both kinds there is nothing to learn: a
     finding then keeps the label of its rule, and is none without one.
     """
-    known = labelled.where("label is not null").select("features", F.col("label").cast("double").alias("label"))
-    sample = None
-    for label in (0, 1):
-        part = known.where(F.col("label") == label).orderBy(F.xxhash64("features")).limit(TRAINING_FINDINGS)
-        if part.isEmpty():
-            return findings.withColumn("probability", F.coalesce(F.col("label").cast("double"), F.lit(0.0)))
-        sample = part if sample is None else sample.unionAll(part)
-    forest = RandomForestClassifier(featuresCol="vector", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+    sample = training_sample(labelled)
+    if sample is None:
+        return findings.withColumn("probability", F.coalesce(F.col("label").cast("double"), F.lit(0.0)))
+    forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     model = forest.fit(sample.withColumn("vector", array_to_vector("features")))
     judged = model.transform(findings.withColumnRenamed("label", "rule").withColumn("vector", array_to_vector("features")))
     return judged.withColumn("probability", vector_to_array("probability")[1])

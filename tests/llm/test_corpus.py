@@ -222,6 +222,16 @@ def test_credentials_are_masked(spark):
     assert masked.count() == 42 and texts[None]["text"] is None
 
 
+def test_frequent_findings_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(credentials, "TRAINING_FINDINGS", 50)
+    plain, number, secret = [20.0, 0.0, 0.0], [20.0, 0.0, 1.0], [40.0, 0.5, 0.6]
+    for common, rare in ((plain, number), (number, plain)):
+        found = spark.createDataFrame([*[(common, 0)] * 500, *[(rare, 0)] * 60, *[(secret, 1)] * 60], "features array<double>, label int")
+        judged = {tuple(row["features"]): row["probability"] for row in credentials.judge(found, found).collect()}
+        assert judged[tuple(secret)] > 0.5 > max(judged[tuple(plain)], judged[tuple(number)])
+        assert {tuple(row["features"]) for row in credentials.training_sample(found).collect()} == set(judged)
+
+
 def test_toxicity_ignores_neutral_mentions(spark, nothing):
     rng = random.Random(6)
     rows, labels = [], []
