@@ -1,10 +1,13 @@
 """Scans texts for credentials, with a random forest that removes false positives.
 
 Every run of sixteen or more characters of the usual credential alphabets is
-a candidate. A forest judges it by its length, how its characters change, how
-much of it common words cover, whether it stands in a path or address, and the
-words before it. The forest is trained on labelled findings: reviewed ones, or
-those that plain rules can label.
+a candidate, and so is every value, however short, that is set after the name
+of a credential and a colon or equals sign. A forest judges it by its length,
+how its characters change, how much of it common words cover, whether it stands
+in a path or address, and the words before it. The forest is trained on
+labelled findings: reviewed ones, or those that plain rules can label; these
+keep their label. Values of letters alone or digits alone can't be told from
+prose and settings such as ``token: none``, and stay.
 """
 
 from __future__ import annotations
@@ -27,7 +30,12 @@ DICTIONARY_WORDS = 2_000
 TREES, DEPTH, SEED = 20, 6, 7
 MASK = "[credential]"
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_RUN = re.compile(r"""[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![^\s"',;.)]))?""")
+_SETTING = re.compile(r"""(?ix)(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)
+    (?:[_-]?(?:key|id|value|hash) | [_-][\w-]{1,20} | \d{1,3})? ["']?[ \t]{0,3}(?:=>|:=|[:=])[ \t]{0,3}
+    (?: "([^"\n]{1,512})" | '([^'\n]{1,512})' | ["']?((?:[^\s"'&]|["'](?=\w)|&(?!\w+=))+) )""")
+_NAME = re.compile(r"""[A-Za-z]+(?:[_-]+[A-Za-z]+)+["']?\s?[:=]""")
+_REFERENCE = re.compile(r"\$\{.*\}|\$[A-Z_][A-Z0-9_]*|\{\{.*\}\}|<[\w -]+>|[A-Za-z_][\w.]*(?:\[[^\]]*\]|\([^)]*\))")
 _KEY_NAMES = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)")
 _ASSIGNED = re.compile(r"""["']?\s*(?:=>|[:=])\s*["']?$""")
 _BEFORE = 40
@@ -46,18 +54,38 @@ def describe(value: str, before: str, after: str, dictionary: frozenset[str]) ->
         covered += size
         at += size or 1
     assigned = _ASSIGNED.search(before)
-    return [float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / (n - 1), kinds.count(0) / n, kinds.count(2) / n,
+    return [float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / max(n - 1, 1), kinds.count(0) / n, kinds.count(2) / n,
             len(set(value)) / n, covered / n, float(before[-1:] in ("/", ".", "@", "\\") or after[:1] in (".", "@") or "/" in value),
             float(assigned is not None), float(_KEY_NAMES.search(before) is not None), float(after[:1] in ("'", '"'))]
 
 
-def rule_label(value: str, before: str) -> int | None:
-    """1 for a mixed value assigned to a name of a credential, 0 for plain words and numbers, else None."""
-    if value.isalpha() or value.isdigit():
+def rule_label(value: str, before: str, after: str = "") -> int | None:
+    """1 for a mixed value assigned to a name of a credential, 0 for plain words, numbers, names and references, else None."""
+    signs = re.sub(r"[\W_]", "", value)
+    if not signs or signs.isdigit() or "".join(value.split()).isalpha() or _REFERENCE.fullmatch(value):
         return 0
     assigned = _ASSIGNED.search(before)
-    names = assigned and _KEY_NAMES.search(before[max(0, assigned.start() - 16):assigned.start()])
-    return 1 if names and any(map(str.isdigit, value)) else None
+    if assigned and _KEY_NAMES.search(before[max(0, assigned.start() - 16):assigned.start()]):
+        return 1 if any(map(str.isdigit, value)) else None
+    return 0 if _NAME.match(value + after) else None
+
+
+def find_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order and without overlaps."""
+    settings = []
+    for match in _SETTING.finditer(text):
+        start, end = match.span(match.lastindex)
+        if match.lastindex == 3:  # without quotes, a sentence's sign may follow
+            end = start + len(match[3].rstrip(".,;"))
+        if start < end:
+            settings.append((start, end))
+    spans, at = [], 0
+    for start, end in (match.span() for match in _RUN.finditer(text)):
+        while at < len(settings) and settings[at][1] <= start:
+            at += 1
+        if at == len(settings) or end <= settings[at][0]:
+            spans.append((start, end))
+    return sorted(spans + settings)
 
 
 def common_words(documents: DataFrame) -> frozenset[str]:
@@ -84,10 +112,9 @@ def candidates(text: Column, dictionary: frozenset[str]) -> Column:
         found = []
         for text in texts.to_pylist():
             rows = []
-            for match in _CANDIDATE.finditer(text or ""):
-                start, end = match.span()
-                before, value = text[max(0, start - _BEFORE):start], match[0]
-                rows.append({"start": start, "length": end - start, "label": rule_label(value, before),
+            for start, end in find_spans(text or ""):
+                before, value = text[max(0, start - _BEFORE):start], text[start:end]
+                rows.append({"start": start, "length": end - start, "label": rule_label(value, before, text[end:end + 3]),
                              "features": describe(value, before, text[end:end + 2], dictionary)})
             found.append(rows)
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()),
@@ -115,19 +142,22 @@ def training_sample(labelled: DataFrame) -> DataFrame | None:
     return sample
 
 
-def judge(findings: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``findings`` with ``probability``, from a forest trained on ``labelled`` (``features``, ``label``).
+def judge(findings: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """``findings`` with ``probability``, from a forest trained on ``reviewed`` findings (``features``, ``label``).
 
-    Without labelled findings of both kinds there is nothing to learn: a
-    finding then keeps the label of its rule, and is none without one.
+    By default it is trained on those that a rule can label, and these keep
+    their label. Without labelled findings of both kinds there is nothing to
+    learn: a finding is then none unless its rule says so.
     """
-    sample = training_sample(labelled)
+    by_rule = F.col("label").cast("double")
+    sample = training_sample(findings if reviewed is None else reviewed)
     if sample is None:
-        return findings.withColumn("probability", F.coalesce(F.col("label").cast("double"), F.lit(0.0)))
+        return findings.withColumn("probability", F.coalesce(by_rule, F.lit(0.0)))
     forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     model = forest.fit(sample.withColumn("vector", array_to_vector("features")))
-    judged = model.transform(findings.withColumnRenamed("label", "rule").withColumn("vector", array_to_vector("features")))
-    return judged.withColumn("probability", vector_to_array("probability")[1])
+    known = findings.withColumn("rule", by_rule if reviewed is None else F.lit(None).cast("double")).drop("label")
+    judged = model.transform(known.withColumn("vector", array_to_vector("features")))
+    return judged.withColumn("probability", F.coalesce("rule", vector_to_array("probability")[1]))
 
 
 def find_credentials(documents: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
@@ -140,7 +170,7 @@ def find_credentials(documents: DataFrame, reviewed: DataFrame | None = None) ->
     found = stored(documents.select("doc_id", F.xxhash64("text").alias("content"),
                                     F.explode(candidates(F.col("text"), common_words(documents))).alias("found"))
                    .select("doc_id", "content", "found.*"), "candidates")
-    return (judge(found, found if reviewed is None else reviewed).where("probability >= 0.5")
+    return (judge(found, reviewed).where("probability >= 0.5")
             .select("doc_id", "content", "start", "length", "probability"))
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -222,12 +223,30 @@ def test_credentials_are_masked(spark):
     assert masked.count() == 42 and texts[None]["text"] is None
 
 
+@pytest.mark.parametrize("text, secret", [  # all made up for the test
+    ('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), ("API_TOKEN=9f8e7d6c5b4a3f2e", "9f8e7d6c5b4a3f2e"), ("pwd: x7!", "x7!"),
+    ("AWS_SECRET_ACCESS_KEY=ab/3+cdEFGHijklmnop==", "ab/3+cdEFGHijklmnop=="), ("{'db_password': 'a b-9'}", "a b-9"),
+    ("my_long_service_api_key = 'k3y'", "k3y"), ("go to /x?token=a1.b2&next=page2", "a1.b2"), ("The secret: nobody knew.", None),
+    ("token = tokens[0]", None), ("password: ${PASS1}", None), ("tokens: 3.5, author: J2", None), ("token = ", None), ("", None)])
+def test_credential_values_of_any_form(text, secret):
+    found = [text[a:b] for a, b in credentials.find_spans(text)
+             if credentials.rule_label(text[a:b], text[max(0, a - 40):a], text[b:b + 3]) != 0]
+    assert found == ([] if secret is None else [secret])
+
+
+def test_short_passwords_are_masked(spark):
+    rng = random.Random(8)
+    rows = [(i, f'token = "{rng.getrandbits(160):040x}" for averyveryverylongplainword') for i in range(40)]  # made up for the test
+    documents = spark.createDataFrame([*rows, (99, 'password = "Tr0ub4dor&3" then')], "doc_id long, text string")
+    assert by_id(credentials.mask_credentials(documents))[99]["text"] == f'password = "{credentials.MASK}" then'
+
+
 def test_frequent_findings_leave_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(credentials, "TRAINING_FINDINGS", 50)
     plain, number, secret = [20.0, 0.0, 0.0], [20.0, 0.0, 1.0], [40.0, 0.5, 0.6]
     for common, rare in ((plain, number), (number, plain)):
         found = spark.createDataFrame([*[(common, 0)] * 500, *[(rare, 0)] * 60, *[(secret, 1)] * 60], "features array<double>, label int")
-        judged = {tuple(row["features"]): row["probability"] for row in credentials.judge(found, found).collect()}
+        judged = {tuple(row["features"]): row["probability"] for row in credentials.judge(found.drop("label").withColumn("label", F.lit(None).cast("int")), found).collect()}
         assert judged[tuple(secret)] > 0.5 > max(judged[tuple(plain)], judged[tuple(number)])
         assert {tuple(row["features"]) for row in credentials.training_sample(found).collect()} == set(judged)
 
