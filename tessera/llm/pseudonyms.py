@@ -6,6 +6,12 @@ addresses, dates and mail addresses are found by their form and validated
 one of the same format: a keyed Feistel permutation of its digits and letters.
 Equal values get equal pseudonyms in every document, however they are spaced,
 and whoever has the key can restore them. Numbers that aren't valid stay.
+
+Phone numbers are found with a leading plus, with an area code in brackets, in
+the North American form 212-555-0100, and with a leading zero as 030 12345678,
+020 7946 0958 or 01 23 45 67 89. Not found are numbers without any separator,
+local ones without an area code, extensions, and national numbers in other
+groups or without a leading zero, such as 612 34 56 78.
 """
 
 from __future__ import annotations
@@ -35,6 +41,8 @@ _NUMBERS = re.compile(r"""(?<!\d)(?<!\d\.)(?:
     | (?P<social>\d{3}-\d\d-\d{4})
     | (?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4} | \+\d{1,3}(?P<space>[ .-]?)\d{2,4}(?:(?P=space)\d{2,4}){1,4}(?!\.\d))
     | (?P<card>\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7} | \d{4}[ -]\d{6}[ -]\d{5})
+    | (?<!\d-)(?P<national>(?:1[ .-])?[2-9]\d\d(?P<cut>[ .-])[2-9]\d\d(?P=cut)\d{4}
+        | 0[1-9]\d{0,3}[ /-](?:\d{5,8} | \d{3,4}[ -]\d{3,4}) | 0[1-9](?P<pair>[ .-])\d\d(?:(?P=pair)\d\d){3})(?![.-]\d)
     )(?!\d)""", re.VERBOSE)
 _ACCOUNT = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _MAIL = re.compile(r"(?<![A-Za-z0-9._%+-])([A-Za-z0-9._%+-]{1,64})@((?:[A-Za-z0-9-]{1,63}\.)+)([A-Za-z]{2,24})(?![A-Za-z0-9])")
@@ -114,6 +122,14 @@ def _valid_social(number: str) -> bool:
     return number[:3] not in ("000", "666") and number[0] != "9" and number[3:5] != "00" and number[5:] != "0000"
 
 
+def _valid_national(number: str) -> bool:
+    """Whether digits can be dialled in a country: area code and exchange from 200 on, or one zero and the area code."""
+    if number[0] == "0":
+        return number[1] != "0" and 9 <= len(number) <= 12
+    number = number[1:] if len(number) == 11 and number[0] == "1" else number
+    return len(number) == 10 and number[0] not in "01" and number[3] not in "01"
+
+
 def _date(permutation: Permutation, year: int, month: int, day: int, from_day: int = 1) -> date | None:
     """Pseudonym of a date among those with a day of the month of ``from_day`` or later; None if there is no such date."""
     try:
@@ -132,7 +148,7 @@ def _date(permutation: Permutation, year: int, month: int, day: int, from_day: i
 def replace_number(permutation: Permutation, found: re.Match) -> str:
     """Pseudonym of one match of the number patterns, or the match itself if it isn't valid."""
     text = found[0]
-    kind = next(name for name in ("address", "iso_date", "date", "social", "phone", "card") if found[name])
+    kind = next(name for name in ("address", "iso_date", "date", "social", "phone", "card", "national") if found[name])
     digits = re.sub(r"\D", "", text)
     if kind == "address":
         parts = [int(part) for part in text.split(".")]
@@ -152,10 +168,11 @@ def replace_number(permutation: Permutation, found: re.Match) -> str:
         return day.strftime(mark.join(["%d", "%m", "%Y"] if mark == "." or first > 12 else ["%m", "%d", "%Y"])) if day else text
     if kind == "social":
         return _refill(text, permutation.until(kind, digits, _valid_social)) if _valid_social(digits) else text
-    if kind == "phone":
-        if not 8 <= len(digits) <= 15:
+    if kind in ("phone", "national"):
+        national = _valid_national(digits)
+        if not (national if kind == "national" else 8 <= len(digits) <= 15):
             return text
-        return _refill(text, digits[0] + permutation.characters(kind, digits[1:]))
+        return _refill(text, digits[0] + permutation.until("phone", digits[1:], lambda rest: _valid_national(digits[0] + rest) == national))
     if luhn_digit(digits[:-1]) != digits[-1]:
         return text
     body = digits[0] + permutation.characters(kind, digits[1:-1])

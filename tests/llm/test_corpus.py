@@ -223,6 +223,20 @@ def test_credentials_are_masked(spark):
     assert masked.count() == 42 and texts[None]["text"] is None
 
 
+def test_national_phone_numbers_get_pseudonyms():
+    numbers = ["212-555-0100", "212.555.0100", "212 555 0100", "(212) 555-0100", "1-212-555-0100", "+1 212 555 0100",
+               "030 12345678", "0171/1234567", "020 7946 0958", "01 23 45 67 89"]  # made up for the test
+    for key in range(40):
+        secret, undo = (pseudonyms.Permutation(bytes([key]) * 32, undo=back) for back in (False, True))
+        new = [pseudonyms.replace_personal_data(f"Call {number}, then 7.", secret) for number in numbers]
+        assert all(n == 1 and number not in text for number, (text, n) in zip(numbers, new))
+        assert [pseudonyms.replace_personal_data(text, undo)[0] for text, _ in new] == [f"Call {number}, then 7." for number in numbers]
+        digits = [re.sub(r"\D", "", text) for text, _ in new]
+        assert len(set(digits[:4])) == 1 and digits[4] == digits[5]
+    for other in ("112-555-0100", "212-155-0100", "00 12345678", "2024-212-555-0100"):
+        assert pseudonyms.replace_personal_data(other, secret) == (other, 0)
+
+
 @pytest.mark.parametrize("text, secret", [  # all made up for the test
     ('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), ("API_TOKEN=9f8e7d6c5b4a3f2e", "9f8e7d6c5b4a3f2e"), ("pwd: x7!", "x7!"),
     ("AWS_SECRET_ACCESS_KEY=ab/3+cdEFGHijklmnop==", "ab/3+cdEFGHijklmnop=="), ("{'db_password': 'a b-9'}", "a b-9"),
