@@ -6,6 +6,8 @@ import string
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tessera.session import new_run_dir, table_path
 
@@ -30,6 +32,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of columns given as in SQL."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null is an empty text."""
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
