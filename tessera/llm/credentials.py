@@ -4,15 +4,16 @@ Every run of sixteen or more characters of the usual credential alphabets is
 a candidate, and so is every value, however short, that is set after the name
 of a credential and a colon or equals sign. A forest judges it by its length,
 how its characters change, how much of it common words cover, whether it stands
-in a path or address, and the words before it. The forest is trained on
-labelled findings: reviewed ones, or those that plain rules can label; these
-keep their label. Values of letters alone or digits alone can't be told from
+in a path or address, and the words around it. The forest is trained on
+labelled findings: reviewed ones, or those that plain rules can label. The
+rules serve the training alone; the forest judges every finding. Values of letters alone or digits alone can't be told from
 prose and settings such as ``token: none``, and stay.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -39,6 +40,9 @@ _REFERENCE = re.compile(r"\$\{.*\}|\$[A-Z_][A-Z0-9_]*|\{\{.*\}\}|<[\w -]+>|[A-Za
 _KEY_NAMES = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|auth|credential|private[_-]?key)")
 _ASSIGNED = re.compile(r"""["']?\s*(?:=>|[:=])\s*["']?$""")
 _BEFORE = 40
+_WORD = re.compile(r"[^\W\d_]{2,}")
+NEIGHBOURS, WORD_GROUPS = 3, 24
+"""So many words on each side count, by which of so many groups their hash puts them in."""
 
 
 def _kind(char: str) -> int:
@@ -56,7 +60,14 @@ def describe(value: str, before: str, after: str, dictionary: frozenset[str]) ->
     assigned = _ASSIGNED.search(before)
     return [float(n), sum(a != b for a, b in zip(kinds, kinds[1:])) / max(n - 1, 1), kinds.count(0) / n, kinds.count(2) / n,
             len(set(value)) / n, covered / n, float(before[-1:] in ("/", ".", "@", "\\") or after[:1] in (".", "@") or "/" in value),
-            float(assigned is not None), float(_KEY_NAMES.search(before) is not None), float(after[:1] in ("'", '"'))]
+            float(assigned is not None), float(_KEY_NAMES.search(before) is not None), float(after[:1] in ("'", '"')),
+            *neighbours(_WORD.findall(before)[-NEIGHBOURS:] + _WORD.findall(after)[:NEIGHBOURS])]
+
+
+def neighbours(words: list[str]) -> list[float]:
+    """Which groups of words occur."""
+    groups = {zlib.crc32(word.lower().encode()) % WORD_GROUPS for word in words}
+    return [float(group in groups) for group in range(WORD_GROUPS)]
 
 
 def rule_label(value: str, before: str, after: str = "") -> int | None:
@@ -115,7 +126,7 @@ def candidates(text: Column, dictionary: frozenset[str]) -> Column:
             for start, end in find_spans(text or ""):
                 before, value = text[max(0, start - _BEFORE):start], text[start:end]
                 rows.append({"start": start, "length": end - start, "label": rule_label(value, before, text[end:end + 3]),
-                             "features": describe(value, before, text[end:end + 2], dictionary)})
+                             "features": describe(value, before, text[end:end + _BEFORE], dictionary)})
             found.append(rows)
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()),
                                                    ("features", pa.list_(pa.float64())), ("label", pa.int32())])))
@@ -145,19 +156,17 @@ def training_sample(labelled: DataFrame) -> DataFrame | None:
 def judge(findings: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
     """``findings`` with ``probability``, from a forest trained on ``reviewed`` findings (``features``, ``label``).
 
-    By default it is trained on those that a rule can label, and these keep
-    their label. Without labelled findings of both kinds there is nothing to
-    learn: a finding is then none unless its rule says so.
+    By default it is trained on those that a rule can label. Without labelled
+    findings of both kinds there is nothing to learn: a finding is then none
+    unless its rule says so.
     """
-    by_rule = F.col("label").cast("double")
     sample = training_sample(findings if reviewed is None else reviewed)
     if sample is None:
-        return findings.withColumn("probability", F.coalesce(by_rule, F.lit(0.0)))
+        return findings.withColumn("probability", F.coalesce(F.col("label").cast("double"), F.lit(0.0)))
     forest = RandomForestClassifier(featuresCol="vector", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     model = forest.fit(sample.withColumn("vector", array_to_vector("features")))
-    known = findings.withColumn("rule", by_rule if reviewed is None else F.lit(None).cast("double")).drop("label")
-    judged = model.transform(known.withColumn("vector", array_to_vector("features")))
-    return judged.withColumn("probability", F.coalesce("rule", vector_to_array("probability")[1]))
+    judged = model.transform(findings.drop("label").withColumn("vector", array_to_vector("features")))
+    return judged.withColumn("probability", vector_to_array("probability")[1])
 
 
 def find_credentials(documents: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:

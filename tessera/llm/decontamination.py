@@ -39,9 +39,9 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[dict[Window, list[str]]]:
     for item in benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null").toLocalIterator():
         for window in windows_of(plain_words((item["text"] or "").encode())):
             block[window].append(item["item_id"])
-        if len(block) >= BLOCK_WINDOWS:
-            yield dict(block)
-            block.clear()
+            if len(block) >= BLOCK_WINDOWS:  # also within a long item, whose windows may lie in several blocks
+                yield dict(block)
+                block.clear()
     yield dict(block)
 
 
@@ -94,21 +94,22 @@ def scan_block(documents: DataFrame, index: dict[bytes, list[tuple]]) -> DataFra
             texts = [plain_words(text) for text in as_bytes(batch.column(1))]
             found = [occurrences(words, shared.value) for words in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, texts), pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(map(len, texts), pa.int64()),
                  pa.array([hit for hit, _ in found], pa.list_(pa.int32())),
                  pa.array([items for _, items in found], pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "hit", "items"])
+                names=["doc_id", "content", "n_words", "hit", "items"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, n_words long, hit array<int>, items array<string>")
+    return documents.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        scan, f"doc_id {kind}, content long, n_words long, hit array<int>, items array<string>")
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document id: ``n_words``, hit word positions ``hit`` and item ids ``items``.
+    """One row per document: ``n_words``, hit word positions ``hit`` and item ids ``items``.
 
-    Null texts have no words. Rows that repeat an id are taken as one
-    document. Items without an id or without words match nothing.
+    Null texts have no words. Rows with the same id, or none, and the same
+    text (by its hash, ``content``) are one document. Items without an id or
+    without words match nothing.
     """
     scans = []
     for block in benchmark_blocks(benchmark):
@@ -119,7 +120,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for more in scans[1:]:
         found = found.unionAll(more)
     distinct = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), distinct("hit"), distinct("items"))
+    return found.groupBy("doc_id", "content").agg(F.max("n_words").alias("n_words"), distinct("hit"), distinct("items"))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -131,9 +132,9 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with all their columns."""
-    found = benchmark_hits(documents, benchmark).where(F.size("hit") > 0).select(F.col("doc_id").alias("found"))
+    found = benchmark_hits(documents, benchmark).where(F.size("hit") > 0).select(F.col("doc_id").alias("found"), "content")
     return (documents.select(F.struct("*").alias("document")).alias("d")
-            .join(found.alias("f"), F.expr("d.document.doc_id <=> f.found"), "left_anti").select("document.*"))
+            .join(found.alias("f"), F.expr("d.document.doc_id <=> f.found and xxhash64(d.document.text) = f.content"), "left_anti").select("document.*"))
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -126,33 +126,41 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return links if crowded.isEmpty() else links.unionAll(_links_by_neighbour(crowded))
 
 
+def grouped(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint of each document row, and the ``first`` document of each fingerprint's group.
+
+    The first is the one with the smallest id. Documents without ids come last, in order of a hash of their texts.
+    """
+    prints = stored(documents.select("doc_id", F.xxhash64("text").alias("content"), fingerprint(F.col("text")).alias("print")), "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "content")).alias("first")
+    distinct = prints.groupBy("print").agg(first)
+    roots = connected_components(fingerprint_links(distinct.select("print")))
+    rooted = stored(distinct.join(roots, distinct["print"] == roots["node"], "left")
+                    .select("print", "first", F.coalesce("root", "print").alias("root")), "rooted")
+    return prints, stored(rooted.join(rooted.groupBy("root").agg(F.min("first").alias("of_group")), "root")
+                          .select("print", F.col("of_group").alias("first")), "near-copy-groups")
+
+
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """One row per document row: ``doc_id``, ``fingerprint`` in hex and ``component_id``.
 
     Texts without words, nulls included, have fingerprint zero. Rows without
     an id don't name a group: its id is null if no member has one.
     """
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text")).alias("print")), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(fingerprint_links(distinct.select("print")))
-    rooted = stored(distinct.join(roots, distinct["print"] == roots["node"], "left")
-                    .select("print", "first", F.coalesce("root", "print").alias("root")), "rooted")
-    groups = stored(rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-                    .select("print", "component_id"), "near-copy-groups")
+    prints, groups = grouped(documents)
     return prints.join(groups, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """The first document of each group by id, with all its columns.
+    """The first document of each group, with all its columns; one without an id only where no member has one.
 
-    A repeated row stays once. Of documents without ids, only those that have
-    no near copy with an id stay.
+    A repeated row stays once.
     """
-    first = near_copy_groups(documents).where("doc_id <=> component_id").select("doc_id").distinct()
-    kept = (documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.col("text").alias("content"))
-            .join(first.select(F.col("doc_id").alias("first")), F.expr("id <=> first"), "left_semi"))
-    return kept.dropDuplicates(["id", "content"]).select("document.*")
+    first = grouped(documents)[1].select("first.doc_id", "first.content").distinct()
+    kept = (documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+            .join(first, F.expr("id <=> doc_id and hash = content"), "left_semi"))
+    return kept.dropDuplicates(["id", "hash"]).select("document.*")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

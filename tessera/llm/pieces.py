@@ -202,12 +202,14 @@ def encode_long(texts: DataFrame, vocabulary: str) -> DataFrame:
 
 def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     """One row per document row: ``doc_id``, ``ids``; a null or empty text has none."""
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(pieces(vocabulary).library.encode([text or "" for text in texts.to_pylist()], num_threads=1), pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pieces(vocabulary).library.encode([text or "" for text in batch.column(1).to_pylist()], num_threads=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     fits = F.coalesce(F.char_length("text"), F.lit(0)) < CHUNK
-    short = documents.where(fits).select("doc_id", encode("text").alias("ids"))
+    # Not a function of a column: what is made of the ids, such as the decoded text, would encode each text again.
+    short = documents.where(fits).select("doc_id", "text").mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>")
     texts = stored(documents.where(~fits).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "long-texts")
     return short.unionByName(texts.select("row", "doc_id").join(encode_long(texts.select("row", "text"), vocabulary), "row")
                              .select("doc_id", "ids"))

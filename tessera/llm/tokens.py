@@ -58,10 +58,11 @@ class WordIds(dict):
     def word(self, word: str) -> bytes:
         """Ids of one word. Letters are a unit of their own, so a mark after them is looked up apart."""
         letters = word[1:] if self.blanks and word[:1] == " " else word
-        if letters.isalpha() and max(letters) <= _LATIN[-1]:  # each such letter is changed by itself
+        latin = bool(letters) and max(letters) <= _LATIN[-1]  # each such letter is changed by itself
+        if latin and letters.isalpha():
             tokens = self.model.tokenize(word.translate(self.units))
             return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+        if latin and letters[-1] in ",." and letters[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]
         return self.encoded(word)
 

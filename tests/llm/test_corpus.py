@@ -110,6 +110,14 @@ def test_words_give_the_ids_of_whole_texts():
         assert np.frombuffer(ids.encode(text), "<u4").tolist() == ids.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_letters_before_a_sign_give_the_ids_of_whole_texts(name):
+    ids = word_ids(vocabulary_file(name))
+    words = [f"{before}{char}{sign}" for char in map(chr, range(0x80, 0x3000)) if char.isalpha() for before in ("", "TAKS") for sign in ",."]
+    for word, encoding in zip(words, ids.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids.encode(word), "<u4").tolist() == encoding.ids
+
+
 def test_grammar_is_lossless():
     ids = np.random.default_rng(1).zipf(1.3, 50_000).clip(max=40).astype(np.uint32)
     symbols, rules = token_files.compress(ids)
@@ -146,6 +154,14 @@ def test_near_copies(documents, texts):
     assert kept.columns == documents.columns and sorted(row["doc_id"] for row in kept.collect()) == sorted(set(group))
 
 
+def test_copies_without_ids(spark):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(3)]
+    rows = [(7, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[1] + "  "), (None, texts[2])]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["doc_id"] or 0, texts.index(row["text"].strip())) for row in kept) == [(0, 1), (0, 2), (7, 0)]
+
+
 def test_crowded_keys_link_the_same(spark, monkeypatch):
     rng = random.Random(2)
     center = rng.getrandbits(64)
@@ -198,6 +214,9 @@ def test_benchmark_passages(spark, documents, texts, nothing):
     assert rows[3]["items"] == ["2"] and rows[3]["hit"] == [0] and rows[0]["n_words"] == 0
     assert rows[11]["items"] == ["1"] and len(rows[11]["hit"]) >= 20 and not rows[4]["items"]
     assert decontamination.drop_contaminated(nothing, benchmark).count() == 0
+    nameless = documents.where("text is not null").withColumn("doc_id", F.lit(None).cast("long"))
+    kept = [row["text"] for row in decontamination.drop_contaminated(nameless, benchmark).collect()]
+    assert sorted(kept) == sorted(text for i, text in enumerate(texts) if text is not None and not rows[i]["hit"])
     assert decontamination.drop_contaminated(documents, benchmark.limit(0)).count() == len(texts)
 
 
@@ -255,6 +274,21 @@ def test_short_passwords_are_masked(spark):
     assert by_id(credentials.mask_credentials(documents))[99]["text"] == f'password = "{credentials.MASK}" then'
 
 
+def test_the_forest_judges_findings_it_was_not_trained_on(spark):
+    """Made-up credentials and harmless values; of every fifth document, no rule's label is given."""
+    rng = random.Random(11)
+    value = lambda: "".join(rng.choices("0123456789abcdefABCDEF", k=rng.randint(12, 40)))
+    harmless = [lambda: f"see /files/{value()}.html", lambda: f"build {rng.randint(10**16, 10**20)} done", lambda: "a" + "very" * 5 + "longword",
+                lambda: f"max_width_value: {rng.randint(0, 9)}", lambda: f"token: {rng.choice(['none', 'unset', 'default'])}"]
+    rows = [(i, f'The {rng.choice(["api_key", "password", "secret"])} = "{value()}" works') if i % 3 == 0 else (i, f"Text {rng.choice(harmless)()} here")
+            for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = documents.select("doc_id", F.explode(credentials.candidates(F.col("text"), frozenset({"very", "long", "word"}))).alias("found")).select("doc_id", "found.*")
+    judged = credentials.judge(found.where("doc_id % 5 = 0").withColumn("label", F.lit(None).cast("int")), found.where("doc_id % 5 > 0")).collect()
+    secret, named = {row["doc_id"] for row in judged if row["doc_id"] % 3 == 0}, {row["doc_id"] for row in judged if row["probability"] >= 0.5}
+    assert len(secret) == 60 and len(named & secret) / len(secret) > 0.95 and len(named & secret) / len(named) > 0.95
+
+
 def test_frequent_findings_leave_room_for_others(spark, monkeypatch):
     monkeypatch.setattr(credentials, "TRAINING_FINDINGS", 50)
     plain, number, secret = [20.0, 0.0, 0.0], [20.0, 0.0, 1.0], [40.0, 0.5, 0.6]
