@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators import live
 from tessera.operators import series as ts
 from tessera.operators import signals as sg
+from tessera.operators import trades as tr
 from tessera.plans import market
 from tessera.session import checkpointed, new_run_dir
 from tessera.sources import read_table
@@ -24,11 +26,22 @@ def _renumber(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("bar_no", F.row_number().over(w).cast("int"))
 
 
-def _inputs(b1: DataFrame, b4: DataFrame, keys) -> dict[str, DataFrame]:
+class Inputs(dict):
+    """Series by interval, each written when it is first asked for."""
+
+    def __init__(self, plans: dict[str, DataFrame]):
+        super().__init__()
+        self.plans = plans
+
+    def __missing__(self, interval: str) -> DataFrame:
+        self[interval] = checkpointed(self.plans[interval])
+        return self[interval]
+
+
+def _inputs(b1: DataFrame, b4: DataFrame, keys) -> Inputs:
     keys = list(keys)
     r4 = market.rsi_4h_asof(b1, b4, keys).select(*keys, "ts", "rsi_4h")
-    both = b1.join(r4, keys + ["ts"], "left")
-    return {"1h": checkpointed(b1), "4h": checkpointed(b4), "1h+4h": checkpointed(both)}
+    return Inputs({"1h": b1, "4h": b4, "1h+4h": b1.join(r4, keys + ["ts"], "left")})
 
 
 def plain_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -118,6 +131,35 @@ def signal_filters(spark: SparkSession, root: str, min_atr_ratio: float = 0.0015
     return s.where((F.hour("ts") >= 4) & (F.col("atr") / F.col("close") >= min_atr_ratio))
 
 
+# ---------------------------------------------------------------- the deployed strategy
+
+DEPLOYED = sg.Rule("deployed", "1h+4h", (("bull", (50,)), ("bear", (45,)), ("long", (35,)), ("short", (60,))),
+                   (2.0,), (3.0,), sg.dual_rsi_entries)
+
+
+def live_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The deployed dual-RSI strategy's trades within its live limits, with their returns."""
+    bars = plain_inputs(spark, root)[DEPLOYED.interval]
+    (sl, tp), = DEPLOYED.barriers()
+    barriers = tr.entry_barriers(sg.rule_signals(bars, DEPLOYED, ["symbol"]), bars, sl, tp)
+    # the exit search reads the entries several times
+    exits = tr.first_touch(checkpointed(barriers.select("symbol", "entry_bar", "direction", "sl", "tp", "fill")), bars)
+    times = bars.select("symbol", "bar_no", "ts")
+    at = lambda name: times.select("symbol", F.col("bar_no").alias(f"{name}_bar"), F.col("ts").alias(f"{name}_ts"))
+    timed = exits.join(at("entry"), ["symbol", "entry_bar"]).join(at("exit"), ["symbol", "exit_bar"], "left")
+    return live.replay_live(timed.withColumn("r", tr.trade_returns(timed)))
+
+
+def deployed_strategy_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of the deployed strategy: quiet hours, daily limits and cooldowns after stops keep it from others."""
+    return live_trades(spark, root).drop("r")
+
+
+def strategy_luck_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the deployed strategy's mean return per trade could be luck, by drawing each symbol's trades anew."""
+    return live.luck_of_returns(live_trades(spark, root))
+
+
 # ---------------------------------------------------------------- sweeps
 
 def sweep(spark, inputs, rules, keys=("symbol",), entry_lag=1, min_trades=15, periods=8760.0,

@@ -9,8 +9,9 @@ ONE_SET = sg.Rule("dual_rsi", "1h+4h", (("bull", (55,)), ("bear", (40,)), ("long
                   (1.5,), (3.0,), sg.dual_rsi_entries)
 
 
-def _plain_signals(p):
-    """The dual-RSI rule (55, 40, 30, 65), bar by bar: which bars are long and short, and the ATR."""
+def _plain_signals(p, rule):
+    """The dual-RSI rule with one setting, bar by bar: which bars are long and short, and the ATR."""
+    bull, bear, low_level, high_level = (values[0] for _, values in rule.axes)
     long, short, atrs = [], [], []
     gain = loss = atr = None
     ema, rsi = p.close[0], None
@@ -27,42 +28,45 @@ def _plain_signals(p):
         last, rsi = rsi, 100 - 100 / (1 + gain / loss) if loss else None
         known = last is not None and rsi is not None
         slow = 50.0 if p.rsi_4h[i] is None or p.rsi_4h[i] != p.rsi_4h[i] else p.rsi_4h[i]
-        long.append(known and slow > 55 and last < 30 <= rsi and p.close[i] > ema)
-        short.append(known and slow < 40 and last > 65 >= rsi and p.close[i] < ema)
+        long.append(known and slow > bull and last < low_level <= rsi and p.close[i] > ema)
+        short.append(known and slow < bear and last > high_level >= rsi and p.close[i] < ema)
         atrs.append(atr)
     return long, short, atrs
 
 
-def _sequential_ledger(p, rule, lag):
-    """A plain account loop over one series: enter, scan forward for the first barrier, compound."""
+def plain_trades(p, rule, lag=1):
+    """Every entry of one series: its time, direction, exit time, reason and return, found by scanning forward."""
     p = p.sort_values("bar_no").reset_index(drop=True)
     sl_m, tp_m = rule.barriers()[0]
-    long, short, atr = _plain_signals(p)
+    long, short, atr = _plain_signals(p, rule)
     cands = sorted([(int(p.bar_no[i]) + lag, 1, float(atr[i])) for i in range(len(p)) if long[i]]
                    + [(int(p.bar_no[i]) + lag, -1, float(atr[i])) for i in range(len(p)) if short[i]])
     by_bar = {int(b): i for i, b in enumerate(p.bar_no)}
-    trades, last_exit, bal = [], -1, 1000.0
     for entry, d, a in cands:
-        if entry not in by_bar or entry < last_exit:
+        if entry not in by_bar:
             continue
         fill = p.open[by_bar[entry]] * (1 + 0.0005 * d)
         slp, tpp = fill - a * sl_m * d, fill + a * tp_m * d
-        exit_bar = exit_px = None
+        exit_ts = reason = r = None
         for j in range(by_bar[entry] + 1, len(p)):
-            hi, lo = p.high[j], p.low[j]
-            if d == 1 and (lo <= slp or hi >= tpp):
-                exit_bar, exit_px = int(p.bar_no[j]), (slp if lo <= slp else tpp)
+            worst, best = (p.low[j], p.high[j]) if d == 1 else (-p.high[j], -p.low[j])
+            if worst <= d * slp or best >= d * tpp:
+                exit_ts, reason = p.ts[j], "stop" if worst <= d * slp else "target"
+                r = 1.9 * (d * ((slp if reason == "stop" else tpp) / fill - 1) - 0.0008)
                 break
-            if d == -1 and (hi >= slp or lo <= tpp):
-                exit_bar, exit_px = int(p.bar_no[j]), (slp if hi >= slp else tpp)
+        yield p.ts[by_bar[entry]], d, exit_ts, reason, r
+
+
+def _sequential_ledger(p, rule, lag):
+    """Balances of a plain account loop: one position at a time, compounded."""
+    balances, free_from = [1000.0], None
+    for entry_ts, _, exit_ts, _, r in plain_trades(p, rule, lag):
+        if free_from is None or entry_ts >= free_from:
+            if exit_ts is None:
                 break
-        if exit_bar is None:
-            break
-        r = 1.9 * (d * (exit_px / fill - 1) - 0.0008)
-        bal = bal + r * bal
-        trades.append((entry, d, exit_bar, bal))
-        last_exit = exit_bar
-    return trades
+            balances.append(balances[-1] * (1 + r))
+            free_from = exit_ts
+    return balances[1:]
 
 
 @pytest.mark.parametrize("lag", [0, 1])
@@ -79,7 +83,7 @@ def test_sweep_ledger_equals_sequential_loop(spark, sf001, lag):
         expected = _sequential_ledger(p, ONE_SET, lag)
         got = [b for _, b in sorted(kept.get(sym, []))]
         assert len(got) == len(expected)
-        assert got == pytest.approx([b for *_, b in expected], rel=1e-9)
+        assert got == pytest.approx(expected, rel=1e-9)
 
 
 def test_grid_ids_cover_every_combination(spark):
