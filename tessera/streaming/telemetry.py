@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import lenient_timestamp, round_half_up
+from tessera.functions import lenient_timestamp
 from tessera.operators.plant import PSI_PER_BAR
 from tessera.sources.schemas import SENSOR_READINGS, TELEMETRY_MESSAGE
 from tessera.streaming.tables import append_new
@@ -93,8 +93,8 @@ def alert_limits(baselines: DataFrame) -> DataFrame:
     """Alert limits per machine: mean + 2 std of temperature, p95 of vibration (2 dp)."""
     return baselines.select(
         "machine_id",
-        round_half_up(F.col("temp_mean") + 2 * F.col("temp_std"), 2).alias("temp_threshold"),
-        round_half_up(F.col("vib_p95"), 2).alias("vib_threshold"))
+        F.round(F.col("temp_mean") + 2 * F.col("temp_std"), 2).alias("temp_threshold"),
+        F.round("vib_p95", 2).alias("vib_threshold"))
 
 
 ALERT_COLUMNS = ("window_start", "window_end", "machine_id", "factory_id", "avg_temp",
@@ -240,9 +240,6 @@ def lost_messages(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- running streams
 
-FEED_END = "(end of feed)"
-EVENTS = ("machine_id string, factory_id string, event_time timestamp, temperature_c double, vibration_mm_s double, "
-          "pressure_bar double, power_consumption_kw double, status string")
 SLIDING_AVERAGES = ("window_start timestamp, window_end timestamp, machine_id string, factory_id string, avg_temp double, "
                     "avg_vibration double, avg_power double, avg_pressure double, event_count long")
 ALERTS = ("window_start timestamp, window_end timestamp, machine_id string, factory_id string, avg_temp double, "
@@ -250,13 +247,6 @@ ALERTS = ("window_start timestamp, window_end timestamp, machine_id string, fact
           "alert_level string")
 
 
-def feed_events(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Valid readings as a stream, together with the marks that ``run_to_end`` leaves under ``out``."""
-    spark.createDataFrame([], EVENTS).write.mode("ignore").parquet(f"{out}/ends")
-    readings = valid_telemetry(stream_table(spark, root, "sensor_readings", max_files=max_files))
-    return readings.unionByName(spark.readStream.schema(EVENTS).parquet(f"{out}/ends"))
-
-
 def append_stream(rows: DataFrame, out: str, trigger: dict | None = None):
     """Start a job that appends ``rows`` to the Parquet table ``out``/table.
 
@@ -270,32 +260,42 @@ def append_stream(rows: DataFrame, out: str, trigger: dict | None = None):
 
 def start_averages(spark: SparkSession, root: str, out: str, max_files: int | None = None, **trigger):
     """Start the job that appends final sliding averages, every 30 seconds unless told otherwise."""
-    return append_stream(sliding_averages(feed_events(spark, root, out, max_files)), out, trigger)
+    events = valid_telemetry(stream_table(spark, root, "sensor_readings", max_files=max_files))
+    return append_stream(sliding_averages(events), out, trigger)
 
 
 def start_alerts(spark: SparkSession, root: str, out: str, limits: DataFrame, max_files: int | None = None, **trigger):
     """Start the job that appends final alerts, every 30 seconds unless told otherwise."""
-    windows = sliding_averages(feed_events(spark, root, out, max_files))
-    return append_stream(classify_alerts(windows, limits), out, trigger)
+    events = valid_telemetry(stream_table(spark, root, "sensor_readings", max_files=max_files))
+    return append_stream(classify_alerts(sliding_averages(events), limits), out, trigger)
 
 
-def run_to_end(spark: SparkSession, root: str, out: str, start) -> None:
-    """Run a job on all readings there are, then close the windows that are still open.
+def open_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Sliding averages, as they stand, of the windows that a job under ``out`` hasn't closed yet.
 
-    The last windows of a feed would stay open until later readings come. A
-    mark, timed so that the watermark passes the newest reading's windows,
-    takes their place. ``start`` starts the job with the trigger it is given.
+    They are read from the state in the job's checkpoint, which stays as it
+    is: readings that arrive later still count when the job goes on.
     """
-    start(availableNow=True).awaitTermination()
-    newest = valid_telemetry(spark.read.schema(SENSOR_READINGS).parquet(f"{root.rstrip('/')}/sensor_readings.parquet")).agg(
-        F.coalesce(F.max("event_time"), F.timestamp_seconds(F.lit(0))).alias("newest"))
-    mark = newest.select(F.lit(FEED_END).alias("machine_id"), F.lit("").alias("factory_id"),
-                         F.expr(f"newest + interval {WATERMARK} + interval {WINDOW}").alias("event_time"),
-                         *[F.lit(None).cast("double").alias(c) for c in
-                           ("temperature_c", "vibration_mm_s", "pressure_bar", "power_consumption_kw")],
-                         F.lit("").alias("status"))
-    mark.write.mode("append").parquet(f"{out}/ends")
-    start(availableNow=True).awaitTermination()
+    measures = ("temp", "vibration", "power", "pressure")  # each with its sum and count, in the order of ``sliding_averages``
+    names = [f"{part}_{name}" for name in measures for part in ("sum", "n")] + ["event_count"]
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    # The state names all sums and counts alike. It has no event count where the job doesn't use one.
+    fields = dict(zip(names, (field.dataType.simpleString() for field in state.schema["value"].dataType.fields)))
+    value = F.col("value").cast(f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>").alias("value")
+    return state.select("key.window", "key.machine_id", "key.factory_id", value).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "machine_id", "factory_id",
+        *[F.try_divide(f"value.sum_{name}", f"value.n_{name}").alias(f"avg_{name}") for name in measures],
+        *[f"value.{name}" for name in fields if name == "event_count"])
+
+
+def averages_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """All windows of a job of ``start_averages``: the final ones from its table and those still open."""
+    return spark.read.schema(SLIDING_AVERAGES).parquet(f"{out}/table").unionByName(open_windows(spark, out))
+
+
+def alerts_so_far(spark: SparkSession, out: str, limits: DataFrame) -> DataFrame:
+    """All alerts of a job of ``start_alerts``: the final ones from its table and those of windows still open."""
+    return spark.read.schema(ALERTS).parquet(f"{out}/table").unionByName(classify_alerts(open_windows(spark, out), limits))
 
 
 def start_provisional_alerts(spark: SparkSession, root: str, out: str, limits: DataFrame,

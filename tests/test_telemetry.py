@@ -1,5 +1,4 @@
 import datetime as dt
-from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,9 +51,8 @@ def test_window_edges_and_watermark(spark, tmp_path):
         spark.createDataFrame(rows, tm.SENSOR_READINGS).coalesce(1).write.mode("append") \
             .parquet(str(src / "sensor_readings.parquet"))
     out = str(tmp_path / "out")
-    tm.run_to_end(spark, str(src), out, partial(tm.start_averages, spark, str(src), out, 1))
-    final = spark.read.parquet(f"{out}/table")
-    got = {r["window_start"]: (r["event_count"], r["avg_temp"]) for r in final.collect()}
+    tm.start_averages(spark, str(src), out, 1, availableNow=True).awaitTermination()
+    got = {r["window_start"]: (r["event_count"], r["avg_temp"]) for r in tm.averages_so_far(spark, out).collect()}
     assert got[_t(0, 0)] == (1, 50.0)  # [00:00, 01:00) holds 00:00:30 only
     assert got[_t(0, 30)] == (2, 60.0)  # [00:30, 01:30) holds both early events
     assert got[_t(1, 0)] == (1, 70.0)  # the event on 01:00 starts the next window
@@ -87,18 +85,29 @@ def readings(spark, folder, rows):
 
 
 def test_alerts_go_on_after_a_restart(spark, tmp_path):
+    """Readings that arrive after a run count in all their windows, as if one run had read everything."""
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     limits = spark.createDataFrame([("M1", 60.0, 5.0)], "machine_id string, temp_threshold double, vib_threshold double")
-    readings(spark, feed, [("2026-01-01 00:00:10", 70.0)])
-    job = tm.start_alerts(spark, feed, out, limits, processingTime="1 second")
-    job.processAllAvailable()
-    job.stop()
-    readings(spark, feed, [("2026-01-01 00:00:20", 80.0), ("2026-01-01 01:00:00", 50.0)])
-    for _ in range(2):  # the second run finds nothing new
-        tm.run_to_end(spark, feed, out, partial(tm.start_alerts, spark, feed, out, limits))
-        rows = spark.read.parquet(f"{out}/table").collect()
-        assert sorted((r["window_start"], r["avg_temp"]) for r in rows) == [
-            (dt.datetime(2025, 12, 31, 23, 59, 30), 75.0), (_t(0, 0), 75.0)]
+    portions = [[("2026-01-01 00:00:10", 70.0)], [("2026-01-01 00:00:20", 80.0), ("2026-01-01 00:00:45", 66.0)], [("2026-01-01 01:00:00", 50.0)], []]
+    seen = []
+    for portion in portions:
+        if portion:
+            readings(spark, feed, portion)
+        seen += portion
+        tm.start_alerts(spark, feed, out, limits, availableNow=True).awaitTermination()
+        windows = {}
+        for time, temperature in seen:
+            for start in (-30, 0, 30):
+                if start <= int(time[-2:]) + 60 * int(time[-5:-3]) + 3600 * int(time[-8:-6]) < start + 60:
+                    windows.setdefault(_t(0, 0) + dt.timedelta(seconds=start), []).append(temperature)
+        rows = tm.alerts_so_far(spark, out, limits).collect()
+        assert {r["window_start"]: r["avg_temp"] for r in rows} == {start: sum(temps) / len(temps) for start, temps in windows.items()}
+        assert len(rows) == len(windows)
+
+
+def test_limits_round_halves_up(spark):
+    baselines = spark.createDataFrame([("M1", 1.0, 0.0025, 1.005)], "machine_id string, temp_mean double, temp_std double, vib_p95 double")
+    assert tuple(tm.alert_limits(baselines).first()) == ("M1", 1.01, 1.01)
 
 
 def test_provisional_alerts_are_emitted_again(spark, tmp_path):
