@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import telemetry
+from tessera.streaming import health
 from tessera.streaming import telemetry as tm
 from tests.oracle import assert_same
 
@@ -15,6 +16,9 @@ CASES = [
     ("stalled_feeds", telemetry.STALLED_FEEDS_SQL),
     ("consumer_lag", telemetry.CONSUMER_LAG_SQL),
     ("telemetry_log_ingest", telemetry.TELEMETRY_LOG_INGEST_SQL),
+    ("silent_feed_warnings", telemetry.SILENT_FEED_WARNINGS_SQL),
+    ("running_consumer_lag", telemetry.RUNNING_CONSUMER_LAG_SQL),
+    ("stream_health_checks", telemetry.STREAM_HEALTH_CHECKS_SQL),
 ]
 
 
@@ -133,3 +137,38 @@ def test_messages_are_taken_in_once(spark, tmp_path):
         assert sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out" / "readings")).collect()) == [0, 1]
         reasons = {r["offset"]: r["reason"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()}
         assert reasons == {i: "invalid" if i in (6, 7) else "malformed" for i in range(2, len(texts))}
+
+
+def log_portion(spark, path, rows):
+    """Append made-up messages (partition, offset, second) to a log as one more file, and give the log as a stream and a table."""
+    rows = [(partition, offset, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=second)) for partition, offset, second in rows]
+    schema = "partition int, offset long, timestamp timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+    return spark.readStream.schema(schema).parquet(path), spark.read.schema(schema).parquet(path)
+
+
+def test_silence_is_reported_while_it_lasts(spark, tmp_path):
+    second = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(seconds=n)
+    portions = [([(0, 5, 0), (1, 9, 0), (1, 10, 10)], []),  # ten seconds are no silence yet
+                ([(1, 11, 11)], [(0, "SILENT", second(10), 5)]),
+                ([(1, 11, 11), (1, 12, 20)], []),  # a repeated message; nothing is reported twice
+                ([(0, 7, 21), (0, 6, 21), (1, 13, 40)], [(0, "FLOWING", second(21), 7), (0, "SILENT", second(31), 7), (1, "SILENT", second(30), 12),
+                                                        (1, "FLOWING", second(40), 13)])]
+    expected = []
+    for rows, new in portions:
+        stream, _ = log_portion(spark, str(tmp_path / "log"), rows)
+        health.start_silence_warnings(stream, str(tmp_path / "out"), availableNow=True).awaitTermination()
+        expected += new
+        found = spark.read.schema(health.WARNINGS).parquet(str(tmp_path / "out" / "warnings")).collect()
+        assert sorted((r["partition"], r["status"], r["changed_at"], r["last_offset"]) for r in found) == sorted(expected)
+
+
+def test_lag_history_goes_on_after_a_restart(spark, tmp_path):
+    expected = {}
+    for step, (rows, history) in enumerate([([(0, 5, 0), (0, 6, 1), (1, 3, 1)], {0: (2, 7), 1: (1, 4)}),
+                                            ([(0, 6, 2), (0, 9, 3)], {0: (3, 10), 1: (1, 4)})]):  # one message again, and lost offsets
+        stream, log = log_portion(spark, str(tmp_path / "log"), rows)
+        health.start_lag_history(stream, log, str(tmp_path / "out"), availableNow=True).awaitTermination()
+        expected |= {(step, partition): (*values, values[1] - 1, 0) for partition, values in history.items()}
+        found = spark.read.schema(health.LAG_HISTORY).parquet(str(tmp_path / "out" / "history")).collect()
+        assert {(r["step"], r["partition"]): tuple(r)[2:] for r in found} == expected and len(found) == len(expected)
