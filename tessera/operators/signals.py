@@ -1,7 +1,7 @@
 """Signal rules and parameter sweeps.
 
 A rule is a set of fixed value lists (indicator and rule settings, then
-stop and target multiples) and two conditions on a bar's indicators and a
+stop and target multiples) and two conditions on a bar's indicators for each
 setting. Stop/target settings fan out afterwards with ``explode`` over
 a literal array, and every parameter set is back-tested by the shared
 trade operators keyed by ``(series, param_id)``.
@@ -12,17 +12,17 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import series as ts
 from tessera.operators import trades as tr
+from tessera.session import checkpointed
 
-Entries = tuple[DataFrame, Column, Column, Column]
-"""Bars with indicators, and over them and a ``setting``: the long and the short condition and the ATR to use."""
+Conditions = Callable[[dict], tuple[Column, Column, Column]]
+Entries = tuple[DataFrame, Conditions]
+"""Bars with indicators, and for a setting: the long and the short condition and the ATR to use."""
 
 
 @dataclass(frozen=True)
@@ -53,23 +53,15 @@ class Rule:
         return len(self.settings()) * len(self.barriers())
 
 
-def _picked(name: str, choices: Sequence, *axes: str) -> Column:
-    """Column ``<name><i>`` for the setting's place ``i`` among ``choices`` of the named axes."""
-    def chosen(choice) -> Column:
-        values = choice if len(axes) > 1 else (choice,)
-        return reduce(and_, (F.col("setting")[axis] == value for axis, value in zip(axes, values, strict=True)))
-    return F.coalesce(*[F.when(chosen(choice), F.col(f"{name}{i}")) for i, choice in enumerate(choices)])
-
-
 def _before(column: str, keys: Sequence[str], bars: int = 1) -> Column:
     return F.lag(column, bars).over(Window.partitionBy(*keys).orderBy("bar_no"))
 
 
-def _crosses_up(level: Column) -> Column:
+def _crosses_up(level: float) -> Column:
     return (F.col("last_rsi") < level) & (F.col("rsi") >= level)
 
 
-def _crosses_down(level: Column) -> Column:
+def _crosses_down(level: float) -> Column:
     return (F.col("last_rsi") > level) & (F.col("rsi") <= level)
 
 
@@ -77,24 +69,30 @@ def supertrend_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entr
     """The trend turns while ADX is strong, on the EMA's side, and RSI isn't extreme."""
     periods, settings = rule.axis("period"), rule.combined("period", "mult")
     found = ts.with_supertrend(ts.with_indicators(bars, keys, emas=[200], atrs=periods, rsi=14, adx=14), settings, keys)
-    found = found.withColumns({f"turn{i}": F.col(f"trend_{i}") - _before(f"trend_{i}", keys) for i in range(len(settings))}
-                              | {f"range{i}": F.col(f"atr{n}") for i, n in enumerate(periods)})
-    turn, strong = _picked("turn", settings, "period", "mult"), F.col("adx") > F.col("setting.adx")
-    return (found, strong & (turn > 0) & (F.col("close") > F.col("ema200")) & (F.col("rsi") < 70),
-            strong & (turn < 0) & (F.col("close") < F.col("ema200")) & (F.col("rsi") > 30), _picked("range", periods, "period"))
+    found = found.withColumns({f"turn{i}": F.col(f"trend_{i}") - _before(f"trend_{i}", keys) for i in range(len(settings))})
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        turn, strong = F.col(f"turn{settings.index((setting['period'], setting['mult']))}"), F.col("adx") > setting["adx"]
+        return (strong & (turn > 0) & F.expr("close > ema200 and rsi < 70"), strong & (turn < 0) & F.expr("close < ema200 and rsi > 30"),
+                F.col(f"atr{setting['period']}"))
+
+    return found, conditions
 
 
 def ema_macd_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
     """Averages in order, MACD beyond its signal and moving away, RSI in band."""
     found = ts.with_indicators(bars, keys, emas=[9, 21, 50, 200], atrs=[14], rsi=14, adx=14, macd=True)
     found = found.withColumn("slope", F.col("ema9") - _before("ema9", keys, 2))
-    strong = (F.col("setting.adx") == 0) | (F.col("adx") > F.col("setting.adx"))
-    free = ~F.col("setting.ema200_filter")
-    return (found,
-            strong & F.expr("ema9 > ema21 and ema21 > ema50 and macd > macd_signal and macd_hist > 0 and hist_slope > 0"
-                            " and slope > 0 and rsi > 40 and rsi < 65") & (free | F.expr("close > ema200")),
-            strong & F.expr("ema9 < ema21 and ema21 < ema50 and macd < macd_signal and macd_hist < 0 and hist_slope < 0"
-                            " and slope < 0 and rsi > 35 and rsi < 60") & (free | F.expr("close < ema200")), F.col("atr14"))
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        strong = F.col("adx") > setting["adx"] if setting["adx"] else F.lit(True)
+        above, below = (F.expr("close > ema200"), F.expr("close < ema200")) if setting["ema200_filter"] else (F.lit(True), F.lit(True))
+        return (strong & above & F.expr("ema9 > ema21 and ema21 > ema50 and macd > macd_signal and macd_hist > 0 and hist_slope > 0"
+                                        " and slope > 0 and rsi > 40 and rsi < 65"),
+                strong & below & F.expr("ema9 < ema21 and ema21 < ema50 and macd < macd_signal and macd_hist < 0 and hist_slope < 0"
+                                        " and slope < 0 and rsi > 35 and rsi < 60"), F.col("atr14"))
+
+    return found, conditions
 
 
 def breakout_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
@@ -104,45 +102,57 @@ def breakout_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entrie
         {f"middle{i}": ts.rolling("close", n, F.avg, keys) for i, n in enumerate(periods)}
         | {f"spread{i}": ts.rolling("close", n, F.stddev_samp, keys) for i, n in enumerate(periods)}
         | {"usual_volume": ts.rolling("volume", 20, F.avg, keys), "last_close": _before("close", keys)})
-    middle, room = _picked("middle", periods, "period"), F.col("setting.dev") * _picked("spread", periods, "period")
-    surge = F.col("volume") > F.col("usual_volume") * F.col("setting.vol")
-    return (found,
-            surge & (F.col("last_close") < middle + room) & (F.col("close") > middle + room) & F.expr("rsi < 72 and close > ema200"),
-            surge & (F.col("last_close") > middle - room) & (F.col("close") < middle - room) & F.expr("rsi > 28 and close < ema200"),
-            F.col("atr14"))
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        i = periods.index(setting["period"])
+        middle, room = F.col(f"middle{i}"), setting["dev"] * F.col(f"spread{i}")
+        surge, last_close, close = F.col("volume") > F.col("usual_volume") * setting["vol"], F.col("last_close"), F.col("close")
+        return (surge & (last_close < middle + room) & (close > middle + room) & F.expr("rsi < 72 and close > ema200"),
+                surge & (last_close > middle - room) & (close < middle - room) & F.expr("rsi > 28 and close < ema200"), F.col("atr14"))
+
+    return found, conditions
 
 
 def pullback_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
     """RSI turns back into the trend while the close is near the fast average."""
     fasts, slows = rule.axis("fast"), rule.axis("slow")
     found = ts.with_indicators(bars, keys, emas=[*fasts, *slows, 200], atrs=[14], rsi=14)
-    found = found.withColumns({f"fast{i}": F.col(f"ema{n}") for i, n in enumerate(fasts)}
-                              | {f"slow{i}": F.col(f"ema{n}") for i, n in enumerate(slows)}
-                              | {f"slope{i}": F.col(f"ema{n}") - _before(f"ema{n}", keys, 3) for i, n in enumerate(fasts)}
-                              | {"last_rsi": _before("rsi", keys)})
-    fast, slow, slope = _picked("fast", fasts, "fast"), _picked("slow", slows, "slow"), _picked("slope", fasts, "fast")
-    near, entry = F.abs(F.col("close") - fast) / fast < 0.008, F.col("setting.rsi_entry")
-    return (found, near & (fast > slow) & (slow > F.col("ema200")) & (slope > 0) & _crosses_up(entry),
-            near & (fast < slow) & (slow < F.col("ema200")) & (slope < 0) & _crosses_down(100 - entry), F.col("atr14"))
+    found = found.withColumns({f"slope{n}": F.col(f"ema{n}") - _before(f"ema{n}", keys, 3) for n in fasts} | {"last_rsi": _before("rsi", keys)})
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        fast, slow, slope = F.col(f"ema{setting['fast']}"), F.col(f"ema{setting['slow']}"), F.col(f"slope{setting['fast']}")
+        near, entry = F.abs(F.col("close") - fast) / fast < 0.008, setting["rsi_entry"]
+        return (near & (fast > slow) & (slow > F.col("ema200")) & (slope > 0) & _crosses_up(entry),
+                near & (fast < slow) & (slow < F.col("ema200")) & (slope < 0) & _crosses_down(100 - entry), F.col("atr14"))
+
+    return found, conditions
 
 
 def chandelier_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
     """The chandelier trend flips with momentum while RSI isn't extreme."""
     periods, settings, spans = rule.axis("period"), rule.combined("period", "mult"), rule.axis("mom_bars")
     found = ts.with_chandelier(ts.with_indicators(bars, keys, atrs=periods, rsi=14), settings, keys)
-    found = found.withColumns({f"moved{i}": F.col("close") / _before("close", keys, n) - 1 for i, n in enumerate(spans)}
-                              | {f"range{i}": F.col(f"atr{n}") for i, n in enumerate(periods)})
-    flip, moved, least = _picked("flip_", settings, "period", "mult"), _picked("moved", spans, "mom_bars"), F.col("setting.mom_thresh")
-    return (found, (flip > 0) & (moved > least) & (F.col("rsi") < 70), (flip < 0) & (moved < -least) & (F.col("rsi") > 30),
-            _picked("range", periods, "period"))
+    found = found.withColumns({f"moved{n}": F.col("close") / _before("close", keys, n) - 1 for n in spans})
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        flip, moved = F.col(f"flip_{settings.index((setting['period'], setting['mult']))}"), F.col(f"moved{setting['mom_bars']}")
+        least = setting["mom_thresh"]
+        return ((flip > 0) & (moved > least) & (F.col("rsi") < 70), (flip < 0) & (moved < -least) & (F.col("rsi") > 30),
+                F.col(f"atr{setting['period']}"))
+
+    return found, conditions
 
 
 def dual_rsi_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
     """Hourly RSI crosses a level while the 4-hour RSI and the EMA agree on the trend."""
     found = ts.with_indicators(bars, keys, emas=[200], atrs=[14], rsi=14).withColumn("last_rsi", _before("rsi", keys))
     regime = F.coalesce("rsi_4h", F.lit(50.0))
-    return (found, (regime > F.col("setting.bull")) & _crosses_up(F.col("setting.long")) & F.expr("close > ema200"),
-            (regime < F.col("setting.bear")) & _crosses_down(F.col("setting.short")) & F.expr("close < ema200"), F.col("atr14"))
+
+    def conditions(setting: dict) -> tuple[Column, Column, Column]:
+        return ((regime > setting["bull"]) & _crosses_up(setting["long"]) & F.expr("close > ema200"),
+                (regime < setting["bear"]) & _crosses_down(setting["short"]) & F.expr("close < ema200"), F.col("atr14"))
+
+    return found, conditions
 
 
 SUPERTREND = Rule("supertrend", "4h", (("period", (7, 10, 14)), ("mult", (2.5, 3.0, 3.5)), ("adx", (20, 25, 30))),
@@ -171,17 +181,19 @@ FIXED_SET = {"bull": 55, "bear": 40, "long": 30, "short": 65, "sl_mult": 1.5, "t
 def rule_signals(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> DataFrame:
     """Signal bars of every setting of ``rule``: keys, signal_id, signal_bar, direction, atr.
 
-    Indicators are computed once for each series. The bars are then spread
-    over all tasks, where each meets every setting; their number is fixed by
-    the rule.
+    Indicators are computed once for each series, and each bar is tried with
+    all settings in place: only signals become rows.
     """
-    found, long, short, atr = rule.entries(bars, rule, keys)
-    settings = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in setting.items()])
-                         for setting in rule.settings()])
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tried = found.repartition(tasks, *keys, "bar_no").select("*", F.posexplode(settings).alias("signal_id", "setting"))
-    return tried.select(*keys, "signal_id", F.col("bar_no").alias("signal_bar"),
-                        F.when(long, 1).when(short, -1).alias("direction"), atr.alias("atr")).where("direction is not null")
+    found, conditions = rule.entries(bars, rule, keys)
+
+    def signal(i: int, setting: dict) -> Column:
+        long, short, atr = conditions(setting)
+        row = lambda direction: F.struct(F.lit(i).alias("signal_id"), F.lit(direction).alias("direction"), atr.alias("atr"))
+        return F.when(long, row(1)).when(short, row(-1))
+
+    signals = F.filter(F.array(*[signal(i, setting) for i, setting in enumerate(rule.settings())]), lambda found: found.isNotNull())
+    return (found.select(*keys, F.col("bar_no").alias("signal_bar"), F.explode(signals).alias("signal"))
+            .select(*keys, "signal.signal_id", "signal_bar", "signal.direction", "signal.atr"))
 
 
 def param_table(spark: SparkSession, rule: Rule) -> DataFrame:
@@ -229,7 +241,7 @@ def backtest_grid(signals: DataFrame, bars: DataFrame, rule: Rule, keys: Sequenc
     sig = with_barriers(signals, rule)
     if only is not None:
         sig = sig.join(only, [c for c in only.columns], "left_semi")
-    entries = tr.entry_barriers(sig, bars, "sl_mult", "tp_mult", keys, entry_lag)
+    entries = checkpointed(tr.entry_barriers(sig, bars, "sl_mult", "tp_mult", keys, entry_lag))  # the exit search reads them several times
     probe = entries.select(*keys, "entry_bar", "direction", "sl", "tp").distinct()
     exits = tr.first_touch(probe, bars, keys).select(*keys, "entry_bar", "direction", "sl", "tp",
                                                      "exit_bar", "exit_price")
@@ -237,6 +249,5 @@ def backtest_grid(signals: DataFrame, bars: DataFrame, rule: Rule, keys: Sequenc
     pk = keys + ["param_id"]
     kept = tr.non_overlapping(trades, pk)
     ledger = tr.trade_ledger(kept, pk)
-    metrics = tr.trade_metrics(ledger, tr.equity_drawdown(ledger, pk), pk, min_trades, periods,
-                               round_inputs=round_inputs)
+    metrics = tr.trade_metrics(ledger, pk, min_trades, periods, round_inputs=round_inputs)
     return ledger, metrics

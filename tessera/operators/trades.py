@@ -174,7 +174,7 @@ def equity_drawdown(ledger: DataFrame, keys: Sequence[str] = ("symbol",)) -> Dat
     return out.withColumn("drawdown", (F.col("equity") - F.col("peak")) / F.col("peak"))
 
 
-def trade_metrics(ledger: DataFrame, drawdown: DataFrame, keys: Sequence[str] = ("symbol",),
+def trade_metrics(ledger: DataFrame, keys: Sequence[str] = ("symbol",),
                   min_trades: int = 15, periods: float = 8760.0, capital: float = 1000.0,
                   round_inputs: bool = False) -> DataFrame:
     """Count, return, worst drawdown, win rate, Sharpe, profit factor and score per key.
@@ -184,16 +184,16 @@ def trade_metrics(ledger: DataFrame, drawdown: DataFrame, keys: Sequence[str] =
     ``min_trades`` trades are dropped.
     """
     keys = list(keys)
-    dd = drawdown.groupBy(*keys).agg(F.min("drawdown").alias("_mdd"))
-    m = ledger.groupBy(*keys).agg(
+    so_far = Window.partitionBy(*keys).orderBy("trade_no").rowsBetween(Window.unboundedPreceding, 0)
+    j = ledger.withColumn("_peak", F.max("balance_after").over(so_far)).groupBy(*keys).agg(
+        F.min((F.col("balance_after") - F.col("_peak")) / F.col("_peak")).alias("_mdd"),
         F.count(F.lit(1)).cast("int").alias("n"),
         F.max_by("balance_after", "trade_no").alias("_last"),
         F.count_if("win").alias("_wins"),
         F.avg("pnl").alias("_mean"), F.stddev_samp("pnl").alias("_std"),
         F.sum(F.when(F.col("pnl") > 0, F.col("pnl")).otherwise(0.0)).alias("_gain"),
         F.sum(F.when(F.col("pnl") < 0, F.col("pnl")).otherwise(0.0)).alias("_loss"),
-        F.count_if(F.col("pnl") < 0).alias("_losers"))
-    j = m.join(dd, keys).where(F.col("n") >= min_trades)
+        F.count_if(F.col("pnl") < 0).alias("_losers")).where(F.col("n") >= min_trades)
     ret = (F.col("_last") / capital - 1) * 100
     mdd = F.col("_mdd") * 100
     sharpe = F.when(F.col("_std").isNull() | (F.col("_std") == 0), F.lit(0.0)).otherwise(

@@ -58,8 +58,7 @@ def equity_drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_metrics(spark: SparkSession, root: str, min_trades: int = 15, periods: float = 8760.0) -> DataFrame:
     """Trade count, return, drawdown, win rate, Sharpe, profit factor and score per symbol."""
-    led = trade_ledger(spark, root)
-    return tr.trade_metrics(led, tr.equity_drawdown(led), min_trades=min_trades, periods=periods)
+    return tr.trade_metrics(trade_ledger(spark, root), min_trades=min_trades, periods=periods)
 
 
 def audited_trades(spark: SparkSession, root: str) -> DataFrame:

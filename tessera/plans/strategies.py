@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tessera.operators import series as ts
 from tessera.operators import signals as sg
 from tessera.operators import trades as tr
 from tessera.plans import market
-from tessera.session import checkpointed, new_run_dir
+from tessera.session import checkpointed, new_run_dir, run_concurrently
 from tessera.sources import read_table
 
 ROUND1 = (sg.SUPERTREND, sg.EMA_MACD, sg.BREAKOUT)
@@ -164,20 +166,18 @@ def strategy_luck_test(spark: SparkSession, root: str) -> DataFrame:
 
 def sweep(spark, inputs, rules, keys=("symbol",), entry_lag=1, min_trades=15, periods=8760.0,
           round_inputs=False, only=None) -> DataFrame:
-    """Metrics of every parameter set of every rule, with its parameters."""
+    """Metrics of every parameter set of every rule, with its parameters. The rules are tested at the same time."""
     keys = list(keys)
-    out = None
-    for rule in rules:
-        bars = inputs[rule.interval]
-        # signals feed several branches of the back-test; materialise them once
-        sig = checkpointed(sg.rule_signals(bars, rule, keys))
-        _, m = sg.backtest_grid(sig, bars, rule, keys, entry_lag, min_trades, periods, round_inputs,
-                                only=None if only is None else only.where(F.col("strategy") == rule.name)
-                                .drop("strategy"))
-        m = m.join(F.broadcast(sg.param_table(spark, rule)), "param_id")
-        m = m.select("strategy", *keys, "param_id", "params", "sl_mult", "tp_mult", *METRICS)
-        out = m if out is None else out.unionByName(m)
-    return out
+    bars = {rule: inputs[rule.interval] for rule in rules}
+
+    def tested(rule: sg.Rule) -> DataFrame:
+        chosen = None if only is None else only.where(F.col("strategy") == rule.name).drop("strategy")
+        _, metrics = sg.backtest_grid(sg.rule_signals(bars[rule], rule, keys), bars[rule], rule, keys, entry_lag, min_trades, periods,
+                                      round_inputs, only=chosen)
+        named = metrics.join(F.broadcast(sg.param_table(spark, rule)), "param_id")
+        return checkpointed(named.select("strategy", *keys, "param_id", "params", "sl_mult", "tp_mult", *METRICS))
+
+    return reduce(DataFrame.unionByName, run_concurrently(tested, rules))
 
 
 def _ranked(df: DataFrame, keys) -> DataFrame:
