@@ -179,6 +179,11 @@ def machine_baselines(spark: SparkSession, root: str) -> DataFrame:
     return op.machine_baselines(read_table(spark, root, "sensor_readings"))
 
 
+def maintenance_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each machine's temperature and vibration peaks a week ahead, and whether it needs service before."""
+    return op.maintenance_forecast(clean_sensors(spark, root))
+
+
 def approx_vibration_p95(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based per machine vibration p95."""
     return op.approx_vibration_p95(read_table(spark, root, "sensor_readings"))
@@ -474,3 +479,11 @@ SELECT supplier_id, strftime(actual, '%Y-%m') AS report_month, NULL::VARCHAR AS
        avg(actual - ordered) AS avg_lead_time_days
 FROM d WHERE supplier_id IS NOT NULL AND actual IS NOT NULL GROUP BY ALL
 """
+
+MAINTENANCE_FORECAST_SQL = f"""
+WITH p AS (SELECT machine_id, reading_date, max(temperature_c) AS t, max(vibration_mm_s) AS v, date_diff('day', DATE '2000-01-01', reading_date)::DOUBLE AS d
+           FROM ({CLEAN_SENSORS_SQL}) WHERE reading_date IS NOT NULL GROUP BY machine_id, reading_date),
+f AS (SELECT machine_id, count(*) AS days, max(reading_date) AS last_date, regr_intercept(t, d) + regr_slope(t, d) * (max(d) + 7) AS temp_forecast,
+             regr_intercept(v, d) + regr_slope(v, d) * (max(d) + 7) AS vib_forecast FROM p GROUP BY machine_id)
+SELECT *, coalesce(temp_forecast > 200 OR vib_forecast > 15, false) AS service_due FROM f
+"""

@@ -40,19 +40,30 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read (possibly gzip) CSV with a header. Types are inferred only if no schema is given."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+def _with_broken(schema: T.StructType | None, broken: str | None) -> T.StructType | None:
+    return schema if schema is None or broken is None else T.StructType([*schema.fields, T.StructField(broken, T.StringType())])
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, broken: str | None = None,
+             null: str = "") -> DataFrame:
+    """Read (possibly gzip) CSV with a header. Types are inferred only if no schema is given.
+
+    With a schema, ``broken`` names a column for the text of records that don't
+    fit it. ``null`` stands for NULL; by default, empty text does.
+    """
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", null)
+    reader = reader.option("columnNameOfCorruptRecord", broken) if broken else reader
+    reader = reader.schema(_with_broken(schema, broken)) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              multiline: bool = True) -> DataFrame:
-    """Read (possibly gzip) JSON documents, multi-line by default."""
+              multiline: bool = True, broken: str | None = None) -> DataFrame:
+    """Read (possibly gzip) JSON documents, multi-line by default; ``broken`` as in ``scan_csv``."""
     reader = spark.read.option("multiLine", str(multiline).lower())
+    reader = reader.option("columnNameOfCorruptRecord", broken) if broken else reader
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(_with_broken(schema, broken))
     return reader.json(path)
 
 

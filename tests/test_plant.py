@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.operators import plant as op
 from tessera.plans import plant
 from tests.oracle import assert_same, assert_same_summary
 
@@ -29,6 +31,7 @@ CASES = [
     ("most_urgent_stock", plant.MOST_URGENT_STOCK_SQL),
     ("defect_share", plant.DEFECT_SHARE_SQL),
     ("machine_baselines", plant.MACHINE_BASELINES_SQL),
+    ("maintenance_forecast", plant.MAINTENANCE_FORECAST_SQL),
 ]
 
 
@@ -60,3 +63,14 @@ def test_dictionary_sensor_layout_converts_psi_to_bar(spark):
     assert layout.conform_raw(raw, "sensor_readings").columns == [
         "machine_id", "factory_id", "reading_timestamp", "temperature_c", "vibration_mm_s", "pressure_bar",
         "power_consumption_kw", "status"]
+
+
+def test_quantile_of_a_busy_machine_orders_few_values(spark, monkeypatch):
+    """A tenfold coarser sketch over 200,000 different values still gives the exact quantile."""
+    monkeypatch.setattr(op, "SKETCH_ACCURACY", 1000)
+    rows = spark.range(200_000).select((F.col("id") % 10 == 0).cast("string").alias("machine"), ((F.col("id") * 7919) % 200_003).cast("double").alias("v"))
+    values = {}
+    for machine, v in rows.collect():
+        values.setdefault(machine, []).append(v)
+    found = {r["machine"]: r["p95"] for r in op.exact_quantile(rows, "machine", "v", 0.95, "p95").collect()}
+    assert found == {machine: sorted(v)[-(-95 * len(v) // 100) - 1] for machine, v in values.items()}
