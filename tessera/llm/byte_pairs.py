@@ -92,7 +92,7 @@ def word_starts(classes: np.ndarray) -> np.ndarray:
 class BytePairs(dict):
     """Little-endian unsigned 32-bit ids by word; emptied when ``limit`` words are kept."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 100_000):
         super().__init__()
         self.limit = limit
         with open(path, "rb") as file:
@@ -141,11 +141,14 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def encode_bytes(documents: DataFrame, vocabulary: str) -> DataFrame:
+def encode_bytes(documents: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """One row per document row: ``doc_id``, ``ids`` and ``offsets`` (the byte of the text at which each id starts).
 
-    Null and empty texts have no ids. Strings of special tokens are ordinary text.
+    Null and empty texts have no ids. Strings of special tokens are ordinary
+    text. With ``decoded``, the bytes that the ids stand for are added, by the
+    same worker that has just found them.
     """
+    columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>, offsets array<int>" + ", decoded binary" * decoded
 
     def lists(arrays: list[np.ndarray]) -> pa.Array:
         ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
@@ -160,12 +163,12 @@ def encode_bytes(documents: DataFrame, vocabulary: str) -> DataFrame:
                 size += len(texts[-1])
                 if size >= PORTION or row == len(batch):
                     ids = own.encode(texts)
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:row], lists(ids), lists([own.offsets(row) for row in ids])],
-                                                     names=["doc_id", "ids", "offsets"])
+                    offsets = [own.offsets(row) for row in ids]
+                    found = {"doc_id": batch.column(0)[first:row], "ids": lists(ids), "offsets": lists(offsets)}
+                    yield pa.RecordBatch.from_pydict(found | ({"decoded": pa.array(map(own.decode, ids, offsets), pa.binary())} if decoded else {}))
                     texts, first, size = [], row, 0
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, offsets array<int>")
+    return documents.select("doc_id", "text").mapInArrow(encode, columns)
 
 
 def decode_bytes(ids: Column, offsets: Column, vocabulary: str) -> Column:
@@ -181,8 +184,7 @@ def decode_bytes(ids: Column, offsets: Column, vocabulary: str) -> Column:
 
 def document_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Number of ids of every document, with digests of the ids and of the bytes decoded from them."""
-    vocabulary = vocabulary_file(VOCABULARY)
-    return encode_bytes(read_table(spark, root, "documents"), vocabulary).select(
+    return encode_bytes(read_table(spark, root, "documents"), vocabulary_file(VOCABULARY), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_bytes(F.col("ids"), F.col("offsets"), vocabulary), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -46,7 +46,8 @@ def test_documents(spark, vocabulary, library, monkeypatch):
     texts = [None, "", " \n", "same text", "same text", "long 'text's " * 3000]
     rows = [(None if i == 1 else i, text, 1, "x", 2) for i, text in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids int, offsets string, key int").coalesce(1)
-    encoded = byte_pairs.encode_bytes(documents.unionAll(documents), vocabulary)
+    encoded = byte_pairs.encode_bytes(documents.unionAll(documents), vocabulary, decoded=True)
+    assert all(bytes(row["decoded"]).decode() == (row["text"] or "") for row in encoded.join(documents.select("doc_id", "text"), "doc_id").collect())
     decoded = encoded.select("doc_id", "ids", byte_pairs.decode_bytes(encoded["ids"], encoded["offsets"], vocabulary).alias("text")).collect()
     assert sorted((-1 if row["doc_id"] is None else row["doc_id"], row["ids"], bytes(row["text"])) for row in decoded) == sorted(
         2 * [(-1 if i == 1 else i, library.encode_ordinary(text or ""), (text or "").encode()) for i, text in enumerate(texts)])
