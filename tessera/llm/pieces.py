@@ -200,19 +200,26 @@ def encode_long(texts: DataFrame, vocabulary: str) -> DataFrame:
     return found.groupBy("row").agg(F.flatten(F.array_sort(F.collect_list(F.struct("i", "ids")))["ids"]).alias("ids"))
 
 
-def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """One row per document row: ``doc_id``, ``ids``; a null or empty text has none."""
+def encode_documents(documents: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
+    """One row per document row: ``doc_id``, ``ids``; a null or empty text has none.
+
+    With ``decoded``, the ``text`` that the ids stand for is added, by the same
+    worker that has just found them.
+    """
+    columns = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>" + ", text string" * decoded
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = pieces(vocabulary).library
         for batch in batches:
-            ids = pieces(vocabulary).library.encode([text or "" for text in batch.column(1).to_pylist()], num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            ids = library.encode([text or "" for text in batch.column(1).to_pylist()], num_threads=1)
+            found = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
+            yield pa.RecordBatch.from_pydict(found | ({"text": pa.array(library.decode(ids, num_threads=1), pa.string())} if decoded else {}))
 
     fits = F.coalesce(F.char_length("text"), F.lit(0)) < CHUNK
-    # Not a function of a column: what is made of the ids, such as the decoded text, would encode each text again.
-    short = documents.where(fits).select("doc_id", "text").mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    short = documents.where(fits).select("doc_id", "text").mapInArrow(encode, columns)
     texts = stored(documents.where(~fits).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "long-texts")
-    return short.unionByName(texts.select("row", "doc_id").join(encode_long(texts.select("row", "text"), vocabulary), "row")
-                             .select("doc_id", "ids"))
+    long = texts.select("row", "doc_id").join(encode_long(texts.select("row", "text"), vocabulary), "row").select("doc_id", "ids")
+    return short.unionByName(long.withColumn("text", decode(F.col("ids"), vocabulary)) if decoded else long)
 
 
 def decode(ids: Column, vocabulary: str) -> Column:
@@ -228,5 +235,5 @@ def decode(ids: Column, vocabulary: str) -> Column:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Ids of every document, their number, and the text decoded from them."""
     vocabulary = vocabulary_file(VOCABULARY)
-    encoded = encode_documents(read_table(spark, root, "documents"), vocabulary)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", decode(F.col("ids"), vocabulary).alias("text"))
+    encoded = encode_documents(read_table(spark, root, "documents"), vocabulary, decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")

@@ -128,8 +128,9 @@ def test_grammar_is_lossless():
 def test_pieces_of_chunks_are_those_of_the_text(documents, texts, monkeypatch):
     vocabulary = vocabulary_file(pieces.VOCABULARY)
     library, own = SentencePieceProcessor(model_file=vocabulary), pieces.pieces(vocabulary)
-    for i, row in by_id(pieces.encode_documents(documents, vocabulary)).items():
-        assert row["ids"] == library.encode(texts[i] or "")
+    monkeypatch.setattr(pieces, "CHUNK", 5000)
+    for i, row in by_id(pieces.encode_documents(documents, vocabulary, decoded=True)).items():
+        assert row["ids"] == library.encode(texts[i] or "") and row["text"] == library.decode(row["ids"])
     monkeypatch.setattr(pieces, "CHUNK", 40)
     for text in [text for text in texts if text] + ["ab" * 300, "漢字かな" * 50]:
         chunks = pieces.chunks_of(text[:2000], own.longest)
