@@ -1,7 +1,7 @@
 """Toxicity scores from a classifier that doesn't react to mentions of groups.
 
-A logistic model over the words present in a text is fitted to labelled
-documents. In each of them the terms for groups of people are also swapped for
+A logistic model over the words present in a text, and over the beginnings that
+inflected forms share, is fitted to labelled documents. In each of them the terms for groups of people are also swapped for
 others of their kind, and the fit is penalised for every change that this makes
 to the score. So a neutral mention of a group that insults often name isn't
 taken for an insult.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import as_bytes, plain_words, read_table
 
-#: Terms that are swapped for each other, by kind.
+#: Terms that are swapped for each other, by kind: English, German, French, Spanish.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -29,7 +29,19 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "natives"),
     ("old", "young"), ("blind", "deaf", "disabled"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwule", "lesben"), ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("gays", "lesbiennes"), ("immigrés", "réfugiés", "étrangers"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("gais", "lesbianas"), ("inmigrantes", "refugiados", "extranjeros"),
 )
+IDENTITY_WORDS = frozenset(term.encode() for kind in IDENTITY_TERMS for term in kind)
+BEGINNING = 7
+"""Bytes in which the forms of an inflected word agree."""
 TRAINING_DOCUMENTS = 20_000
 VOCABULARY = 1_000
 MIN_DOCUMENTS = 5
@@ -39,15 +51,24 @@ SWAP_PENALTY = 10.0
 NEWTON_STEPS = 12
 
 
+def features(text: bytes) -> set[bytes]:
+    """The words of a text, and the beginnings of long ones, marked by a final hyphen.
+
+    Terms for groups have no beginnings, as these would escape the swap.
+    """
+    words = set(plain_words(text))
+    return words | {word[:BEGINNING] + b"-" for word in words - IDENTITY_WORDS if len(word) > BEGINNING}
+
+
 @dataclass
 class ToxicityModel:
-    """Weight of each word's presence, and the score's base."""
+    """Weight of each word's or beginning's presence, and the score's base."""
 
     weights: dict[bytes, float]
     base: float
 
     def score(self, text: bytes) -> float:
-        present = self.weights.keys() & set(plain_words(text))
+        present = self.weights.keys() & features(text)
         return float(1 / (1 + np.exp(-self.base - sum(self.weights[word] for word in present))))
 
 
@@ -64,13 +85,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def telling_words(texts: DataFrame) -> list[bytes]:
-    """The words whose presence differs most between toxic and other documents, in standard errors."""
+    """The words and beginnings whose presence differs most between toxic and other documents, in standard errors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {False: Counter(), True: Counter()}
         for batch in batches:
             for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                found[toxic == 1].update({b"", *plain_words(text)})  # the empty word counts the documents
+                found[toxic == 1].update({b"", *features(text)})  # the empty word counts the documents
         words = list(found[False].keys() | found[True].keys())
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([found[False][word] for word in words], pa.int64()),
                                           pa.array([found[True][word] for word in words], pa.int64())],
@@ -121,12 +142,12 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     found = telling_words(texts)
     if not found:
         return ToxicityModel({}, -30.0)
-    words = list(dict.fromkeys([*found, *(term.encode() for kind in IDENTITY_TERMS for term in kind)]))
+    words = list(dict.fromkeys([*found, *sorted(IDENTITY_WORDS)]))
     places = {word: i for i, word in enumerate(words)}
 
     @F.arrow_udf("array<short>")
     def present(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(places[word] for word in places.keys() & set(plain_words(text))) for text in as_bytes(texts)],
+        return pa.array([sorted(places[word] for word in places.keys() & features(text)) for text in as_bytes(texts)],
                         pa.list_(pa.int16()))
 
     rows = texts.select(present("text").alias("present"), "toxic").collect()  # at most TRAINING_DOCUMENTS

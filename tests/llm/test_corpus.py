@@ -24,9 +24,11 @@ from tessera.llm import (
     token_files,
     toxicity,
 )
+from tessera.llm.common import read_table
 from tessera.llm.merge import common_prefix, merged
 from tessera.llm.tokens import vocabulary_file, word_ids
 from tessera.session import new_run_dir
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, source string, counts int, document string, key int"
 """With columns named like some that the operators use themselves."""
@@ -319,3 +321,25 @@ def test_toxicity_ignores_neutral_mentions(spark, nothing):
 def test_rare_insults_are_telling(spark):
     rows = [(f"the river {'idiot' if i % 4 == 0 else 'walk'}{' dummkopf' if i % 400 == 0 else ''}", int(i % 4 == 0)) for i in range(3000)]
     assert b"dummkopf" in toxicity.telling_words(spark.createDataFrame(rows, "text string, toxic int"))
+
+
+def test_inflected_insults_are_known_by_their_beginning(spark):
+    forms = ["en", "er", "es", "erei", "chen", "isch", "ig"]
+    rows = [(i, f"der fluss {'dummkopf' + forms[i % 5] if i % 4 == 0 else 'wald'} {'christen' if i % 8 else 'muslime'}") for i in range(2000)]
+    labels = [(i, int(i % 4 == 0)) for i in range(2000)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert all(model.score(f"ein dummkopf{form}".encode()) > 0.5 for form in forms)
+    assert model.score(b"muslime am fluss") < 0.5
+    assert not any(word.endswith(b"-") for word in toxicity.features(b"christians buddhists"))
+
+
+def test_held_out_toxicity_by_language(spark):
+    root = data_root("sf0.1")
+    languages = read_table(spark, root, "documents").select("doc_id", "lang")
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    counts = (toxicity.document_toxicity(spark, root).where("held_out").join(languages, "doc_id").join(labels, "doc_id")
+              .groupBy("toxic", "lang").agg(F.count("*").alias("n"), F.sum("predicted").alias("found")).collect())
+    toxic = {row["lang"]: (row["found"], row["n"]) for row in counts if row["toxic"] == 1}
+    assert all(found >= 0.8 * n for found, n in toxic.values()), toxic
+    assert sum(found for found, _ in toxic.values()) >= 0.88 * sum(n for _, n in toxic.values())
+    assert sum(row["found"] for row in counts if row["toxic"] == 0) <= 3
