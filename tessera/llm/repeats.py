@@ -37,6 +37,8 @@ BESIDE = MATCH - ANCHOR
 """So many bytes before an anchor can belong to a string with it."""
 SPAN = 128
 RUN_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
+"""Anchors are spread over a bucket for so many bytes of text, so that a bucket's share doesn't grow with the corpus."""
 FEW = 6
 CROWDED = 50_000
 """If more different surroundings than this have an anchor in common, their strings are compared by Spark instead."""
@@ -100,6 +102,13 @@ def _batches(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[b
         yield ids, texts
 
 
+def by_bucket(hashes: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The places of each bucket's hashes, in their order."""
+    own = (hashes % hashes.dtype.type(buckets)).astype(np.int64)
+    order = np.argsort(own, kind="stable")
+    return np.split(order, np.searchsorted(own[order], np.arange(1, buckets)))
+
+
 def shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
     """``doc_id`` and ``hash`` of the anchors that occur in more than one document (``doc_id``, ``text``)."""
 
@@ -117,8 +126,9 @@ def shared_anchors(documents: DataFrame, buckets: int) -> DataFrame:
                                               "several": [hashes[within].tobytes()]}, schema)
             single, owner, several = hashes[first[alone]], docs[first[alone]], hashes[first[~alone]]
             low = ids and min(ids)
-            for bucket in range(buckets):
-                mine, ours = single % np.uint64(buckets) == bucket, several % np.uint64(buckets) == bucket
+            for bucket, (mine, ours) in enumerate(zip(by_bucket(single, buckets), by_bucket(several, buckets), strict=True)):
+                if not len(mine) and not len(ours):
+                    continue
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([bucket], pa.int32()), "single": [_squeeze(np.diff(single[mine], prepend=np.uint64(0)))],
                     "docs": [_squeeze((owner[mine] - low).astype(np.uint64)) + low.to_bytes(8, "little", signed=True)],
@@ -203,9 +213,9 @@ def suffix_runs(rows: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         spans = np.stack([docs[repeat], start[repeat], end[repeat]]).astype(np.int64)
         yield pa.RecordBatch.from_pydict({"bucket": [None], "common": [None], "lengths": [None], "before": [None], "places": [spans.tobytes()],
                                           "bytes": [None]}, schema)
-        for bucket in range(buckets):
-            own = np.flatnonzero(~repeat & (hashes % buckets == bucket))
-            if len(own):
+        rest = np.flatnonzero(~repeat)
+        for bucket, mine in enumerate(by_bucket(hashes[rest], buckets)):
+            if len(own := rest[mine]):
                 suffixes, lefts = keys[own, :MATCH], keys[own, MATCH:-2]
                 differ = suffixes[1:] != suffixes[:-1]
                 common = np.where(differ.any(axis=1), differ.argmax(axis=1), MATCH)
@@ -311,8 +321,8 @@ def merge_runs(_: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans of bytes (``doc_id``, ``start``, ``end``) that repeat an earlier document; they may overlap."""
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.where("doc_id is not null and octet_length(text) >= 50").select(F.col("doc_id").cast("long"), "text")
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
     shared = shared_anchors(texts, buckets).groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
     found = stored(texts.select("doc_id", packed(F.col("text")).alias("text")).join(shared, "doc_id")
                    .mapInArrow(lambda rows: suffix_runs(rows, buckets), _RUN), "suffix-runs")

@@ -198,10 +198,11 @@ def test_merge_of_sorted_runs():
     assert out == sorted(text for run in runs for text in run)
 
 
-@pytest.mark.parametrize("limits", [(6, 50_000), (1, 50_000), (6, 3)])
+@pytest.mark.parametrize("limits", [(6, 50_000, 16 << 20), (1, 50_000, 5000), (6, 3, 1000)])
 def test_repeated_passages(documents, texts, monkeypatch, limits):
     monkeypatch.setattr(repeats, "FEW", limits[0])
     monkeypatch.setattr(repeats, "CROWDED", limits[1])
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", limits[2])
     first, rows = {}, by_id(repeats.without_repeats(documents))
     for i, text in enumerate(texts):
         data = (text or "").encode()
