@@ -37,7 +37,7 @@ BESIDE = MATCH - ANCHOR
 """So many bytes before an anchor can belong to a string with it."""
 SPAN = 128
 RUN_BYTES = 24 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 """Anchors are spread over a bucket for so many bytes of text, so that a bucket's share doesn't grow with the corpus."""
 FEW = 6
 CROWDED = 50_000
