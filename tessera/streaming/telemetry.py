@@ -105,10 +105,11 @@ ALERT_COLUMNS = ("window_start", "window_end", "machine_id", "factory_id", "avg_
 def with_limits(windows: DataFrame, limits: DataFrame) -> DataFrame:
     """Stream-static join of windows to their machine's limits (machines without limits drop out).
 
-    The limits table has one row per machine, so the planner broadcasts it
-    when its measured size allows.
+    The limits, one row per machine, are named as the side to broadcast. A step
+    without new readings looks empty to the planner, which would broadcast all
+    windows that the step closes.
     """
-    return windows.join(limits, "machine_id", "inner").where(
+    return windows.join(F.broadcast(limits), "machine_id", "inner").where(
         F.col("temp_threshold").isNotNull() & F.col("vib_threshold").isNotNull())
 
 

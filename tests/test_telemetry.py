@@ -109,6 +109,20 @@ def test_alerts_go_on_after_a_restart(spark, tmp_path):
         assert len(rows) == len(windows)
 
 
+def test_closing_windows_are_not_broadcast(spark, tmp_path, capsys):
+    """The last step has no new readings, only windows to close: they stay where they are and the limits come to them."""
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    machines = [(f"M{i}", 60.0, 5.0) for i in range(1000)]
+    spark.createDataFrame(machines, "machine_id string, temp_threshold double, vib_threshold double").write.parquet(str(tmp_path / "limits"))
+    readings(spark, feed, [("2026-01-01 00:00:10", 70.0), ("2026-01-01 01:00:00", 50.0)])
+    job = tm.start_alerts(spark, feed, out, spark.read.parquet(str(tmp_path / "limits")), availableNow=True)
+    job.awaitTermination()
+    job.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "BuildLeft" not in plan
+    assert spark.read.parquet(f"{out}/table").count() == 2
+
+
 def test_limits_round_halves_up(spark):
     baselines = spark.createDataFrame([("M1", 1.0, 0.0025, 1.005)], "machine_id string, temp_mean double, temp_std double, vib_p95 double")
     assert tuple(tm.alert_limits(baselines).first()) == ("M1", 1.01, 1.01)
