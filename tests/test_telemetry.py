@@ -123,6 +123,15 @@ def test_closing_windows_are_not_broadcast(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{out}/table").count() == 2
 
 
+def test_open_windows_lie_on_disk(spark, tmp_path):
+    """A long feed's open windows don't have to fit in memory; other jobs of the session keep their settings."""
+    feed, out = str(tmp_path / "feed"), tmp_path / "out"
+    readings(spark, feed, [("2026-01-01 00:00:10", 70.0)])
+    tm.start_averages(spark, feed, str(out), availableNow=True).awaitTermination()
+    assert list(out.glob("_checkpoint/state/0/*/*.zip"))
+    assert not any(spark.conf.get(name, None) == value for name, value in tm.JOB_SETTINGS.items() if "provider" in name)
+
+
 def test_limits_round_halves_up(spark):
     baselines = spark.createDataFrame([("M1", 1.0, 0.0025, 1.005)], "machine_id string, temp_mean double, temp_std double, vib_p95 double")
     assert tuple(tm.alert_limits(baselines).first()) == ("M1", 1.01, 1.01)
