@@ -12,6 +12,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,6 +148,9 @@ def chandelier_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entr
 def dual_rsi_entries(bars: DataFrame, rule: Rule, keys: Sequence[str]) -> Entries:
     """Hourly RSI crosses a level while the 4-hour RSI and the EMA agree on the trend."""
     found = ts.with_indicators(bars, keys, emas=[200], atrs=[14], rsi=14).withColumn("last_rsi", _before("rsi", keys))
+    # only few bars cross a level at all: the others aren't tried with every setting
+    crossings = [_crosses_up(level) for level in rule.axis("long")] + [_crosses_down(level) for level in rule.axis("short")]
+    found = found.where(reduce(or_, crossings))
     regime = F.coalesce("rsi_4h", F.lit(50.0))
 
     def conditions(setting: dict) -> tuple[Column, Column, Column]:

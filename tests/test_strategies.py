@@ -126,3 +126,10 @@ def test_supertrend_entries_follow_their_rule(spark, sf001):
                     expected.add((r["symbol"], signal_id, r["bar_no"], -1))
             last = r
     assert expected and got == expected
+
+
+def test_only_bars_that_cross_a_level_are_tried(spark):
+    bars = spark.range(1, 61).selectExpr("'A' as symbol", "timestamp_seconds(id * 3600) as ts", "cast(id as int) as bar_no", "100D as open",
+                                         "101D as high", "99D as low", "100D + id as close", "1D as volume", "50D as rsi_4h")
+    found, _ = sg.DUAL_RSI.entries(bars, sg.DUAL_RSI, ["symbol"])
+    assert found.count() == 0  # the price only rises
