@@ -119,7 +119,7 @@ def non_overlapping(trades: DataFrame, keys: Sequence[str] = ("symbol",),
     keys = list(keys)
     fields = ["entry_bar", "direction", "exit_bar", *carry]
     cands = trades.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("_c"))
+        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("_c"))
     empty = F.filter(F.col("_c"), lambda x: F.lit(False))
     init = F.struct(F.lit(-1).cast("long").alias("last_exit"), F.lit(False).alias("blocked"),
                     empty.alias("kept"))
@@ -133,7 +133,8 @@ def non_overlapping(trades: DataFrame, keys: Sequence[str] = ("symbol",),
         ).otherwise(F.struct(x["exit_bar"].cast("long").alias("last_exit"), F.lit(False).alias("blocked"),
                              F.concat(acc["kept"], F.array(x)).alias("kept")))
     kept = cands.select(*keys, F.aggregate("_c", init, step)["kept"].alias("_k"))
-    return kept.select(*keys, F.posexplode("_k").alias("_pos", "_t")).select(
+    # A plain posexplode is preceded by a test for empty lists, for which the fold would run again.
+    return kept.select(*keys, F.posexplode_outer("_k").alias("_pos", "_t")).where("_pos is not null").select(
         *keys, (F.col("_pos") + 1).cast("int").alias("trade_no"), *[F.col(f"_t.{c}").alias(c) for c in fields])
 
 
@@ -146,23 +147,16 @@ def trade_returns(trades: DataFrame) -> F.Column:
 def trade_ledger(kept: DataFrame, keys: Sequence[str] = ("symbol",), capital: float = 1000.0) -> DataFrame:
     """Compounded balance over each key's kept trades in trade order.
 
-    ``pnl = r * balance_before``; ``balance_after = balance_before + pnl``,
-    evaluated sequentially by a JVM ``aggregate`` over the key's trades.
+    ``balance_after`` is the capital times ``1 + r`` of every trade so far, and
+    ``pnl = r * balance_before``. A running product keeps no list of trades.
     """
-    keys = list(keys)
-    r = kept.select(*keys, "trade_no", trade_returns(kept).alias("r"))
-    grouped = r.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("trade_no", "r"))).alias("_t"))
-    row_t = "struct<trade_no:int,r:double,balance_before:double,pnl:double,balance_after:double>"
-    init = F.struct(F.lit(float(capital)).alias("bal"), F.expr(f"CAST(array() AS array<{row_t}>)").alias("rows"))
-
-    def step(acc, x):
-        pnl = x["r"] * acc["bal"]
-        after = acc["bal"] + pnl
-        row = F.struct(x["trade_no"].alias("trade_no"), x["r"].alias("r"), acc["bal"].alias("balance_before"),
-                       pnl.alias("pnl"), after.alias("balance_after"))
-        return F.struct(after.alias("bal"), F.concat(acc["rows"], F.array(row)).alias("rows"))
-    led = grouped.select(*keys, F.explode(F.aggregate("_t", init, step)["rows"]).alias("_x"))
-    return led.select(*keys, "_x.*").withColumn("win", F.col("pnl") > 0)
+    order = Window.partitionBy(*keys).orderBy("trade_no", "r")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    led = kept.select(*keys, "trade_no", trade_returns(kept).alias("r")).withColumn(
+        "balance_after", F.lit(float(capital)) * F.product(1 + F.col("r")).over(so_far))
+    led = led.withColumn("balance_before", F.lag("balance_after", 1, float(capital)).over(order))
+    pnl = F.col("r") * F.col("balance_before")
+    return led.select(*keys, "trade_no", "r", "balance_before", pnl.alias("pnl"), "balance_after", (pnl > 0).alias("win"))
 
 
 def equity_drawdown(ledger: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

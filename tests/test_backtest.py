@@ -127,3 +127,12 @@ def test_risk_audit_matches_a_loop(spark):
     assert got == expected
     assert any(v[0] for v in got.values()) and any(v[1] for v in got.values())
     assert any(v[2] for v in got.values()) and any(v[3] for v in got.values())
+
+
+def test_trades_are_gone_through_once(spark, capsys):
+    trades = spark.createDataFrame([("A", 1, 1, 4, 1.0, 2.0), ("A", 3, 1, 5, 1.0, 2.0), ("A", 4, -1, 6, 2.0, 1.0), ("B", 2, 1, None, 1.0, None)],
+                                   "symbol string, entry_bar int, direction int, exit_bar int, fill double, exit_price double")
+    kept = tr.non_overlapping(trades)
+    assert sorted((r["symbol"], r["trade_no"], r["entry_bar"]) for r in kept.collect()) == [("A", 1, 1), ("A", 2, 4)]
+    kept.explain(True)
+    assert capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("aggregate(") == 1
