@@ -39,9 +39,9 @@ def lenient_timestamp(col) -> Column:
     trailing ``Z``; other text gives NULL. Requires a UTC session time zone.
     """
     c = _c(col)
-    iso = F.regexp_replace(c, r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})Z?$", "$1 $2")
-    return F.when(iso.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-                  F.try_to_timestamp(iso, F.lit("yyyy-MM-dd HH:mm:ss")))
+    known = c.rlike(r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)\z")
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
+    return F.when(known, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def lenient_int(col) -> Column:

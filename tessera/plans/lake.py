@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import plant as op
 from tessera.plans import plant
-from tessera.session import checkpointed, new_run_dir, run_concurrently, table_path
+from tessera.session import checkpointed, few_listing_tasks, new_run_dir, run_concurrently, table_path
 from tessera.sources import (
     current_version,
     path_exists,
@@ -58,7 +58,8 @@ def refresh_lake(spark: SparkSession, root: str, out_dir: str | None = None) ->
         write_curated(cleaned, path, keys)
         return read_curated(spark, path, cleaned.schema)
 
-    curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))
+    with few_listing_tasks(spark):  # there is a folder for each product
+        curated = dict(zip(CURATED, run_concurrently(publish, list(CURATED))))
     prod, sens = curated["clean_production"], curated["clean_sensors"]
     reports = {
         "daily_sensor_stats": op.daily_sensor_stats(sens),

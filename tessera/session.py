@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +82,22 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root}/{name}.parquet"
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List the folders of tables read meanwhile in a few tasks for each core.
+
+    Spark would start a task for every folder, up to 10,000 of them, which
+    takes far longer than the listing itself and holds up other jobs.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_concurrently(fn, items, threads: int = 4) -> list:
     """Run ``fn`` on every item as concurrent Spark jobs; results in order, the first error raised.
 
